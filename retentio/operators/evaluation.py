@@ -106,7 +106,7 @@ def average_precision(df: DataFrame, score: str, label: str, by: Sequence[str] =
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     agg = ranked.groupBy(*by).agg(
         F.first("tot_pos").alias("_p"),
-        F.sum((F.col("pos") / F.col("tot_pos")) * precision).alias("_ap"))
+        F.sum(ratio(F.col("pos"), F.col("tot_pos"), 0.0) * precision).alias("_ap"))
     return agg.select(*by, F.when(F.col("_p") > 0, F.col("_ap")).alias("ap"))
 
 

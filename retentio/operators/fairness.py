@@ -84,14 +84,14 @@ def heterogeneity(groups: DataFrame, by: Sequence[str] = (), yates_at_two: bool
     t = gated.select(
         "*", F.sum("hit").over(w).alias("_hit_tot"), F.sum("miss").over(w).alias("_miss_tot"),
         F.sum(rows).over(w).alias("_tot"), F.count(F.lit(1)).over(w).alias("_k"))
-    e_hit = rows * F.col("_hit_tot") / F.col("_tot")
-    e_miss = rows * F.col("_miss_tot") / F.col("_tot")
+    e_hit = ratio(rows * F.col("_hit_tot"), F.col("_tot"), 0.0)
+    e_miss = ratio(rows * F.col("_miss_tot"), F.col("_tot"), 0.0)
 
     def cell(obs: Column, exp: Column) -> Column:
         d = F.abs(obs - exp)
         if yates_at_two:
             d = F.when(F.col("_k") == 2, d - F.least(F.lit(0.5), d)).otherwise(d)
-        return d * d / exp
+        return F.when(exp > 0, d * d / exp)
 
     terms = t.select(*by, "attribute", "_k",
                      (F.least(e_hit, e_miss) <= 0).alias("_zero"),

@@ -22,6 +22,19 @@ def _in_window(day: Column, lo: int, hi: int) -> Column:
     return (day >= lo) & (day <= hi)
 
 
+def distinct_days(day: Column, inside: Column, cutoff: int) -> Column:
+    """Aggregate counting distinct days in 0..cutoff-1.
+
+    For cutoffs up to 63 the days are OR-ed into one 64-bit mask per group (a
+    fixed-size, code-generated partial aggregate) and counted by bit_count; this
+    needs one shuffle instead of the two of a general count distinct.
+    """
+    if cutoff <= 63:
+        bit = F.when(inside, F.pow(F.lit(2.0), day).cast("long"))
+        return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0)).cast("long")
+    return F.count_distinct(F.when(inside, day)).cast("long")
+
+
 def week_bounds(cutoff: int = CUTOFF_DAY) -> list[tuple[int, int]]:
     """Weekly day ranges; the last week runs to the day before the cutoff."""
     weeks = [list(w) for w in WEEKS]
@@ -48,7 +61,7 @@ def click_window(clicks: DataFrame, cutoff: int = CUTOFF_DAY,
         aggs.append(F.sum(F.when(_in_window(day, lo, hi), clicks_).otherwise(0)).cast("long")
                     .alias(f"clicks_wk{i}"))
     aggs += [
-        F.count_distinct(F.when(inside, day)).cast("long").alias("active_days_0_29"),
+        distinct_days(day, inside, cutoff).alias("active_days_0_29"),
         F.count_distinct(F.when(inside, F.col("id_site"))).cast("long").alias("distinct_sites_0_29"),
         F.coalesce(F.min(F.when(inside, day)), F.lit(-1)).cast("int").alias("first_active_day"),
     ]
@@ -59,9 +72,8 @@ def active_days(clicks: DataFrame, cutoff: int = CUTOFF_DAY,
                 keys: Sequence[str] = REGISTRATION_KEY) -> DataFrame:
     """Distinct active days in 0..cutoff-1 per registration (only registrations with any)."""
     day = F.col("date")
-    return (clicks.where((day >= 0) & (day < cutoff))
-            .select(*keys, "date").distinct()
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("d")))
+    inside = (day >= 0) & (day < cutoff)
+    return clicks.where(inside).groupBy(*keys).agg(distinct_days(day, inside, cutoff).alias("d"))
 
 
 def weekly_clicks(clicks: DataFrame, cutoff: int = CUTOFF_DAY,
