@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retentio.functions.portable import pickle_by_value
+
 MIN_SECRET_LENGTH = 16
 
 # Column names that denote personal data when they form a whole '_'-separated
@@ -116,3 +118,6 @@ def k_anonymity(df: DataFrame, variants: dict[str, Sequence[str]], person: str,
 def suppress_small(n: Column, metric: Column, k: int = 10) -> Column:
     """Null a rate computed over fewer than k rows."""
     return F.when(n >= k, metric)
+
+
+pickle_by_value(__name__)
