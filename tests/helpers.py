@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -32,6 +33,10 @@ def _norm(v):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize(None) if v.tzinfo else pd.Timestamp(v)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     return v
 
 
