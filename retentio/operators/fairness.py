@@ -178,7 +178,7 @@ def equal_opportunity_thresholds(df: DataFrame, score: str, label: str, group: s
     n_rows = rows.agg(F.count(F.lit(1))).scalar()
     by_target = per.groupBy("i").agg(F.sum(F.coalesce("flagged", F.lit(0))).alias("f"))
     gap = F.abs(F.col("f") / n_rows - F.lit(capacity))
-    best = by_target.agg(F.min_by("i", F.struct(gap, F.col("i"))).alias("i")).scalar()
+    best = by_target.withColumn("gap", gap).agg(F.min_by("i", F.struct("gap", "i")).alias("i")).scalar()
     chosen = per.where(F.col("i") == best)
     return chosen.select(group, (F.col("i") / F.lit(float(scale))).alias("target_recall"), "threshold",
                          ratio(F.coalesce("hits", F.lit(0)), F.col("positives")).alias("recall"))

@@ -218,3 +218,22 @@ def typical_case_picks(spark: SparkSession, data_dir: str, out_dir: str | None =
     median_miss = nth(miss_asc, "median_miss", "median").withColumn("risk", -F.col("risk"))
     return nth(tp, "true_positive_quarter", "quarter").unionByName(nth(near, "near_threshold", "first")) \
         .unionByName(median_miss).withColumn("threshold", F.lit(thr))
+
+
+# ---------------------------------------------------------------- local surrogates
+
+def local_surrogate_explanations(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 samples: int = 200) -> DataFrame:
+    """Six weighted rules per flagged test learner from a local surrogate fitted on perturbations."""
+    from retentio.operators import models as md
+    from retentio.operators import surrogate as sr
+    from retentio.plans.model_jobs import NUMERIC
+    data, model, scored, thr = _flagged_test(spark, data_dir, out_dir)
+    bins = sr.quartile_bins(data.where(F.col("fold") != 0), NUMERIC)
+    flagged = scored.where(F.col("score") >= thr)
+    pert = sr.perturb(flagged, KEYS, NUMERIC, bins, samples)
+    context = flagged.select(*KEYS, *[c for c in data.columns if c not in NUMERIC and c not in KEYS])
+    rows = pert.join(context, KEYS)
+    scored_pert = md.positive_score(model.transform(rows)).select(*KEYS, "score",
+                                                                   *[f"z_{f}" for f in NUMERIC])
+    return sr.fit_surrogates(scored_pert, KEYS, NUMERIC, 6)
