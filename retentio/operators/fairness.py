@@ -174,7 +174,7 @@ def equal_opportunity_thresholds(df: DataFrame, score: str, label: str, group: s
     flagged = all_counts.join(th, group, "inner").where(F.col(score) >= F.col("threshold")) \
         .groupBy("i", group).agg(F.sum("n").alias("flagged"), F.sum("pos").alias("hits"))
     per = thresholds.join(flagged, ["i", group], "left").join(
-        all_counts.groupBy(group).agg(F.sum("pos").alias("positives")), group, "left")
+        all_counts.groupBy(group).agg(F.sum("pos").alias("positives")), group, "left").checkpoint()
     n_rows = rows.agg(F.count(F.lit(1))).scalar()
     by_target = per.groupBy("i").agg(F.sum(F.coalesce("flagged", F.lit(0))).alias("f"))
     gap = F.abs(F.col("f") / n_rows - F.lit(capacity))

@@ -30,7 +30,7 @@ def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fa.group_table(flagged_rows(spark, data_dir), "y", "flag", ATTRS, GATE_MIN_POSITIVES)
+    return fa.group_table(flagged_rows(spark, data_dir), "y", "flag", ATTRS, GATE_MIN_POSITIVES).checkpoint()
 
 
 def fairness_group_table(spark: SparkSession, data_dir: str) -> DataFrame:

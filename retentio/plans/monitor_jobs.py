@@ -120,11 +120,12 @@ FROM names n LEFT JOIN sm USING (code_presentation, attribute) LEFT JOIN hc USIN
 
 def cumulative_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall gap by gender over all presentations so far, in presentation order."""
-    s = _flagged(spark, data_dir).where(F.col("gender").isin("M", "F"))
+    scored = _flagged(spark, data_dir)
+    s = scored.where(F.col("gender").isin("M", "F"))
     per = s.groupBy(BATCH).agg(*[
         F.count_if((F.col("gender") == g) & (F.col("y") == 1)).alias(f"p_{g}") for g in ("M", "F")], *[
         F.count_if((F.col("gender") == g) & (F.col("y") == 1) & F.col("flag")).alias(f"h_{g}") for g in ("M", "F")])
-    batches = scored_rows(spark, data_dir).select(BATCH).distinct()
+    batches = scored.select(BATCH).distinct()
     dense = batches.join(per, BATCH, "left").na.fill(0)
     w = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, 0)
     cum = dense.select(BATCH, *[F.sum(c).over(w).alias(c) for c in ("p_M", "p_F", "h_M", "h_F")])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from retentio.config import CUTOFF_DAY, NON_COMPLETION_RESULTS, REGISTRATION_KEY
 from retentio.operators.features import active_days
 from retentio.operators.clean import repair_imd
+from retentio.session import ensure_checkpoint_dir
 from retentio.sources.tables import cleaned, sql_cleaned
 
 KEYS = list(REGISTRATION_KEY)
@@ -26,23 +27,32 @@ def registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned(spark, data_dir, "student_registration").select(*KEYS).distinct()
 
 
-def scored_rows(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF_DAY) -> DataFrame:
-    """keys, y, d, s, final_result and the demographic attributes (imd_band repaired)."""
+def scored_rows(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF_DAY, materialise: bool = True) -> DataFrame:
+    """keys, y, d, s, final_result and the demographic attributes (imd_band repaired).
+
+    Every job reads this table several times (thresholds, counts, joins back), so by
+    default it is checkpointed once to the session's checkpoint folder: the click-log
+    aggregation runs once per job and the lineage of later stages starts from files.
+    """
     info = cleaned(spark, data_dir, "student_info")
     clicks = cleaned(spark, data_dir, "student_vle", dedup=False)
     days = active_days(clicks, cutoff)
     d = F.coalesce(F.col("d"), F.lit(0)).cast("long")
-    return (registrations(spark, data_dir)
-            .join(info, KEYS, "inner")
-            .join(days, KEYS, "left")
-            .select(*KEYS,
-                    F.when(F.col("final_result").isin(*NON_COMPLETION_RESULTS), 1).otherwise(0)
-                    .cast("int").alias("y"),
-                    d.alias("d"),
-                    ((F.lit(cutoff) - d).cast("double") / F.lit(cutoff)).alias("s"),
-                    "final_result", "gender", "age_band", "disability",
-                    repair_imd(F.col("imd_band")).alias("imd_band"),
-                    "highest_education", "region"))
+    out = (registrations(spark, data_dir)
+           .join(info, KEYS, "inner")
+           .join(days, KEYS, "left")
+           .select(*KEYS,
+                   F.when(F.col("final_result").isin(*NON_COMPLETION_RESULTS), 1).otherwise(0)
+                   .cast("int").alias("y"),
+                   d.alias("d"),
+                   ((F.lit(cutoff) - d).cast("double") / F.lit(cutoff)).alias("s"),
+                   "final_result", "gender", "age_band", "disability",
+                   repair_imd(F.col("imd_band")).alias("imd_band"),
+                   "highest_education", "region"))
+    if not materialise:
+        return out
+    ensure_checkpoint_dir(spark)
+    return out.checkpoint()
 
 
 SCORED_ROWS_CTES = f"""

@@ -109,7 +109,7 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     weekly = weekly_engagement_matrix(spark, data_dir).select(
         *KEYS, (F.col("wk1") + F.col("wk2") + F.col("wk3") + F.col("wk4")).alias("clicks"))
     rows = scored.join(seg.select(*KEYS, "segment"), KEYS, "inner").join(weekly, KEYS, "left") \
-        .withColumn("clicks", F.coalesce(F.col("clicks"), F.lit(0)).cast("double"))
+        .withColumn("clicks", F.coalesce(F.col("clicks"), F.lit(0)).cast("double")).checkpoint()
     agg = rows.groupBy("segment").agg(
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("outcome_rate"), F.avg("s").alias("mean_risk"),
         F.avg(F.col("flag").cast("int")).alias("flag_rate"))
