@@ -7,6 +7,9 @@ are broadcast and each task explains its own rows with NumPy-free Python loops
 over the tree paths; nothing is gathered.  MLlib's boosted trees give
 P = 1 / (1 + exp(-2 * margin)), so log-odds contributions are twice the margin's.
 
+Random forests average their trees' class-1 shares, so their contributions are in
+probability units (pass ``log_odds_scale=1``).
+
 Linear models: w_j * x_j on the scaled features (centred on the training mean),
 with the intercept as the base value.
 """
@@ -32,13 +35,23 @@ def feature_names(df: DataFrame, col: str = "features") -> list[str]:
     return [slots[i] for i in range(len(slots))]
 
 
-def _node(java_node) -> dict:
+def _leaf_value(java_node, classification: bool) -> float:
+    """Regression trees predict their value; classification trees their class-1 share."""
+    if not classification:
+        return float(java_node.prediction())
+    stats = list(java_node.impurityStats().stats())
+    total = sum(stats)
+    return float(stats[1] / total) if total and len(stats) > 1 else 0.0
+
+
+def _node(java_node, classification: bool = False) -> dict:
     cover = float(java_node.impurityStats().count())
     if java_node.getClass().getSimpleName() == "LeafNode":
-        return {"leaf": True, "value": float(java_node.prediction()), "cover": cover}
+        return {"leaf": True, "value": _leaf_value(java_node, classification), "cover": cover}
     split = java_node.split()
     node = {"leaf": False, "feature": int(split.featureIndex()), "cover": cover,
-            "left": _node(java_node.leftChild()), "right": _node(java_node.rightChild())}
+            "left": _node(java_node.leftChild(), classification),
+            "right": _node(java_node.rightChild(), classification)}
     if split.getClass().getSimpleName() == "ContinuousSplit":
         node["threshold"] = float(split.threshold())
     else:
@@ -71,8 +84,12 @@ def _flatten(root: dict) -> dict:
 
 def extract_trees(model) -> tuple[list[dict], list[float]]:
     """Flattened trees and their weights from a fitted MLlib tree-ensemble model."""
-    trees = [_flatten(_node(t._java_obj.rootNode())) for t in model.trees]
-    return trees, [float(w) for w in model.treeWeights]
+    classification = "Classification" in type(model.trees[0]).__name__
+    trees = [_flatten(_node(t._java_obj.rootNode(), classification)) for t in model.trees]
+    weights = [float(w) for w in model.treeWeights]
+    if classification:
+        weights = [w / sum(weights) for w in weights]
+    return trees, weights
 
 
 def expected_value(t: dict, i: int = 0) -> float:
