@@ -266,3 +266,14 @@ def cohort_breakdown(df: DataFrame, score: str, label: str, flag: str, dimension
     return agg.select("dimension", "value", "n", keep("nc").alias("non_completion_rate"),
                       keep("wd").alias("withdrawn_rate"), keep("mr").alias("mean_risk"),
                       keep("fr").alias("flag_rate"), small.alias("suppressed"))
+
+
+def export_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write a flat report as one CSV (with header) or JSON-lines file set."""
+    writer = df.coalesce(1).write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "json":
+        writer.json(path)
+    else:
+        raise ValueError(f"unknown report format {fmt}")

@@ -234,3 +234,18 @@ def decision_column(champ_auc: Column, chall_auc: Column, champ_recall: Column,
     """The same rule as a Column: 'reject', 'review' (gate passed) or 'register'."""
     reject = (chall_auc < champ_auc - max_auc_drop) | (chall_recall < champ_recall - max_recall_drop)
     return F.when(reject, "reject").when(F.coalesce(gate_pass, F.lit(False)), "review").otherwise("register")
+
+
+def predict_table(scored: DataFrame, score: str, group: str | None, group_thresholds: dict[str, float] | None,
+                  default_threshold: float, model_id: str) -> DataFrame:
+    """Serve a scored table: threshold by group (falling back to the default), flag, rule name, model id."""
+    if group and group_thresholds:
+        lookup = F.create_map(*[x for k, v in group_thresholds.items() for x in (F.lit(k), F.lit(float(v)))])
+        t = F.coalesce(F.try_element_at(lookup, F.col(group)), F.lit(float(default_threshold)))
+        rule = F.when(F.try_element_at(lookup, F.col(group)).isNotNull(),
+                      F.lit("group-specific equal-opportunity threshold (mitigated)")) \
+            .otherwise(F.lit("single capacity threshold"))
+    else:
+        t, rule = F.lit(float(default_threshold)), F.lit("single capacity threshold")
+    return scored.withColumn("threshold", t).withColumn("flagged", F.col(score) >= F.col("threshold")) \
+        .withColumn("decision_rule", rule).withColumn("model_id", F.lit(model_id))

@@ -240,3 +240,25 @@ WITH t AS (SELECT r.*, i.num_of_prev_attempts, i.studied_credits FROM {_REGS_SQL
 UNION ALL {_sql_stats('studied_credits')}
 UNION ALL {_sql_stats('date_registration')}"""
 
+
+
+class MissingClickSource(FileNotFoundError):
+    """Neither the raw click log nor a pre-aggregated window table exists."""
+
+
+def build_early_window(spark: SparkSession, raw_clicks: str | None = None, preaggregated: str | None = None,
+                       cutoff: int = CUTOFF_DAY) -> DataFrame:
+    """The click-window table from the raw click log when given, else from a pre-aggregated table;
+    both are coerced to the same schema.  Raises when neither source is given."""
+    from retentio.sources.tables import SCHEMAS
+    from retentio.functions.text import clean_strings
+    if raw_clicks:
+        clicks = clean_strings(spark.read.schema(SCHEMAS["student_vle"]).parquet(raw_clicks))
+        return fe.click_window(clicks, cutoff)
+    if preaggregated:
+        pre = spark.read.parquet(preaggregated)
+        long_cols = [c for c in fe.CLICK_COLUMNS if c != "first_active_day"]
+        return pre.select(*[F.col(k).cast("long" if k == "id_student" else "string").alias(k) for k in KEYS],
+                          *[F.col(c).cast("long").alias(c) for c in long_cols],
+                          F.col("first_active_day").cast("int").alias("first_active_day"))
+    raise MissingClickSource("give the raw click log or a pre-aggregated click-window table")

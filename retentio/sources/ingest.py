@@ -60,3 +60,35 @@ def ingest_table(spark: SparkSession, data_dir: str, name: str, out_dir: str) ->
 
 def ingest_all(spark: SparkSession, data_dir: str, out_dir: str, tables=RAW_TABLES) -> list[dict]:
     return [ingest_table(spark, data_dir, t, out_dir) for t in tables]
+
+
+def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a raw Latin-1 CSV export with a header.
+
+    Only '?' marks a missing value ('NA' is data).  The header must be exactly the documented
+    column list; every column is read as text and then cleaned and cast strictly to its type,
+    so a malformed number fails the job instead of becoming null.  (Spark also reads an unquoted
+    empty field as null.)
+    """
+    expected = [f.name for f in SCHEMAS[name].fields]
+    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in expected])
+    header = spark.read.option("header", True).option("encoding", "ISO-8859-1").csv(path).columns
+    if [h.strip() for h in header] != expected:
+        raise SchemaMismatch(f"{name}: header {header} differs from the documented {expected}")
+    raw = (spark.read.schema(text_schema).option("header", True).option("encoding", "ISO-8859-1")
+           .option("nullValue", MISSING_MARKER).option("mode", "FAILFAST").csv(path))
+    return typed(raw, name)
+
+
+def ingest_csv_all(spark: SparkSession, raw_dir: str, out_dir: str, tables=RAW_TABLES,
+                   file_names: dict[str, str] | None = None) -> list[dict]:
+    """Ingest the raw CSV exports (``{raw_dir}/{file}.csv``) into typed Parquet tables."""
+    file_names = file_names or {}
+    out = []
+    for t in tables:
+        df = read_raw_csv(spark, f"{raw_dir.rstrip('/')}/{file_names.get(t, t)}.csv", t)
+        obs = Observation(f"ingest_csv_{t}")
+        path = f"{out_dir.rstrip('/')}/{t}"
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        out.append({"table_name": t, "rows": int(obs.get["rows"]), "n_columns": len(df.columns), "path": path})
+    return out

@@ -119,3 +119,23 @@ def test_fingerprint_ignores_order_but_not_values(spark):
     c = au.table_profile(df.withColumn("g", F.when(F.col("id") == 3, 99).otherwise(F.col("g"))), "t") \
         .collect()[0].fingerprint
     assert a == b and a != c
+
+
+def test_raw_csv_ingestion_keeps_na_and_refuses_wrong_header(spark, tmp_path):
+    from retentio.sources import ingest
+    # Invented course rows for the test.
+    good = tmp_path / "courses.csv"
+    good.write_text("code_module,code_presentation,module_presentation_length\n"
+                    " AAA ,2013J,268\nNA,?,240\n", encoding="latin-1")
+    rows = ingest.read_raw_csv(spark, str(good), "courses").collect()
+    assert rows[0].code_module == "AAA" and rows[1].code_module == "NA" and rows[1].code_presentation is None
+    bad = tmp_path / "bad.csv"
+    bad.write_text("module,code_presentation,module_presentation_length\nAAA,2013J,268\n", encoding="latin-1")
+    with pytest.raises(ingest.SchemaMismatch):
+        ingest.read_raw_csv(spark, str(bad), "courses")
+
+
+def test_early_window_source_choice(spark, tmp_path):
+    from retentio.plans.prep_jobs import MissingClickSource, build_early_window
+    with pytest.raises(MissingClickSource):
+        build_early_window(spark)
