@@ -60,3 +60,28 @@ def test_prediction_monitor_stream_resumes(spark, tmp_path):
     want = daily_served(read_table(spark, sf_dir("sf0.01"), "prediction_log"))
     got = spark.read.parquet(table).select(*want.columns)
     assert sorted(rows_of(got.toPandas())) == sorted(rows_of(want.toPandas()))
+
+
+def test_batch_replay_logs_each_row_once_and_keeps_running_counts(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from retentio.plans.scored import scored_rows
+    from retentio.streaming.batch_replay import SCORED_SCHEMA, replay, running_fairness
+    scored = scored_rows(spark, sf_dir("sf0.01")).select(*[f.name for f in SCORED_SCHEMA.fields])
+    source = tmp_path / "arrivals"
+    for i, batch in enumerate(sorted(r[0] for r in scored.select("code_presentation").distinct().collect())):
+        scored.where(F.col("code_presentation") == batch).coalesce(1).write.parquet(str(source / f"b{i}"))
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for i, d in enumerate(sorted(source.iterdir())):
+        for f in d.glob("*.parquet"):
+            os.link(f, flat / f"batch-{i}.parquet")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    replay(spark, str(flat), out, ckpt)
+    replay(spark, str(flat), out, ckpt)
+    logged = spark.read.parquet(f"{out}/predictions")
+    assert logged.count() == scored.count()
+    assert logged.select("id_student", "code_module", "code_presentation").distinct().count() == scored.count()
+    run = running_fairness(spark, out, 1).orderBy("batch_id").collect()
+    total_pos_m = scored.where("gender = 'M' AND y = 1").count()
+    assert run[-1].positives_m == total_pos_m
