@@ -42,13 +42,21 @@ def wasserstein(long: DataFrame, feature: str, value: str, side: str) -> DataFra
     reference population sd.  ``long`` has feature, value (non-null) and side columns."""
     counts = long.groupBy(feature, value).agg(
         F.count_if(F.col(side) == "ref").alias("r"), F.count_if(F.col(side) == "cur").alias("c"))
+    return wasserstein_from_counts(counts, feature, value)
+
+
+def wasserstein_from_counts(counts: DataFrame, feature: str, value: str) -> DataFrame:
+    """The same distance from a table of distinct values with reference and current counts r, c."""
     ranked = prefix_sums(counts, [F.col(value).asc()], ["r", "c"], [feature], row_number="_i", with_totals=True)
     nxt = ranked.select(feature, (F.col("_i") - 1).alias("_i"), F.col(value).alias("_next"))
     steps = ranked.join(nxt, [feature, "_i"], "left")
     gap = F.coalesce(F.col("_next") - F.col(value), F.lit(0.0))
     diff = F.abs(F.col("cum_r") / F.col("tot_r") - F.col("cum_c") / F.col("tot_c"))
     w = steps.groupBy(feature).agg(F.sum(gap * diff).alias("w"))
-    ref = long.where(F.col(side) == "ref").groupBy(feature).agg(F.stddev_pop(value).alias("sd"))
+    ref_counts = counts.where(F.col("r") > 0)
+    means = ref_counts.groupBy(feature).agg((F.sum(F.col("r") * F.col(value)) / F.sum("r")).alias("_mean"))
+    ref = ref_counts.join(means, feature).groupBy(feature).agg(
+        F.sqrt(F.sum(F.col("r") * (F.col(value) - F.col("_mean")) ** 2) / F.sum("r")).alias("sd"))
     return w.join(ref, feature, "inner").select(feature, (F.col("w") / F.col("sd")).alias("distance"))
 
 

@@ -170,13 +170,16 @@ def batch_drift(spark: SparkSession, data_dir: str, reference: str) -> DataFrame
     long = feats.select(BATCH, F.explode(F.array(*[
         F.struct(F.lit(f).alias("f"), F.col(f).cast("double").alias("value")) for f in DRIFT_FEATURES])).alias("e")) \
         .select(BATCH, "e.*")
-    ref = long.where(F.col(BATCH) == reference)
-    others = long.where(F.col(BATCH) != reference).select(BATCH).distinct()
-    current = long.where(F.col(BATCH) != reference).withColumn("side", F.lit("cur"))
-    reference_rows = ref.drop(BATCH).join(others, how="cross").withColumn("side", F.lit("ref"))
-    both = current.unionByName(reference_rows.select(*current.columns)) \
+    counts = long.groupBy(BATCH, "f", "value").agg(F.count(F.lit(1)).alias("n"))
+    ref = counts.where(F.col(BATCH) == reference).select("f", "value", F.col("n").alias("r"))
+    cur = counts.where(F.col(BATCH) != reference).select(BATCH, "f", "value", F.col("n").alias("c"))
+    # Reference counts per distinct value are paired with each later batch through its feature list.
+    pairs = cur.select(BATCH, "f").distinct()
+    both = pairs.join(ref, "f").select(BATCH, "f", "value", "r", F.lit(0).cast("long").alias("c")) \
+        .unionByName(cur.select(BATCH, "f", "value", F.lit(0).cast("long").alias("r"), "c")) \
+        .groupBy(BATCH, "f", "value").agg(F.sum("r").alias("r"), F.sum("c").alias("c")) \
         .withColumn("feature", F.concat_ws("|", BATCH, "f"))
-    dist = mo.wasserstein(both.select("feature", "value", "side"), "feature", "value", "side") \
+    dist = mo.wasserstein_from_counts(both.select("feature", "value", "r", "c"), "feature", "value") \
         .withColumn(BATCH, F.split("feature", r"\|").getItem(0))
     share = dist.groupBy(BATCH).agg(F.avg((F.col("distance") >= 0.1).cast("int")).alias("drift_share"))
     return psi_rows.join(share, BATCH, "full")

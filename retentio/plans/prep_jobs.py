@@ -38,18 +38,23 @@ def click_window_table(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF_
 def early_window_clicks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Aggregate the click log into per-registration activity before day 30.
 
-    The number of source rows is observed in the same scan that feeds the
-    aggregate; the window table is written (to ``out_dir`` or a fresh folder under
-    the checkpoint location) and read back, which also cuts the lineage.
+    The number of source rows is observed in the same scan that feeds the aggregate and
+    recorded in the audit log beside the window table, which is written (to ``out_dir`` or a
+    fresh folder under the checkpoint location) and read back, cutting the lineage.
     """
     from pyspark.sql import Observation
+    from retentio.operators import audit as au
+    out = out_dir or scratch_dir(spark, "early_window")
     obs = Observation("click_log_source")
     clicks = _clicks(spark, data_dir).observe(obs, F.count(F.lit(1)).alias("source_rows"))
-    window = fe.click_window(clicks, CUTOFF_DAY)
-    path = out_dir or scratch_dir(spark, "early_window")
-    window.write.mode("overwrite").parquet(path)
-    early_window_clicks.last_source_rows = obs.get.get("source_rows")
-    return spark.read.parquet(path)
+    fe.click_window(clicks, CUTOFF_DAY).write.mode("overwrite").parquet(f"{out}/window")
+    window = spark.read.parquet(f"{out}/window")
+    au.append_audit(au.audit_records(spark, "features", [
+        {"action": "read", "dataset": "student_vle", "path": data_dir, "rows": int(obs.get["source_rows"]),
+         "n_columns": len(clicks.columns)},
+        {"action": "write", "dataset": "early_window", "path": f"{out}/window", "n_columns": len(window.columns),
+         "note": "rows counted on read"}]), f"{out}/_audit_log")
+    return window
 
 
 def _sql_click_window(source: str) -> str:
