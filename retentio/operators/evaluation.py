@@ -277,3 +277,21 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
         writer.json(path)
     else:
         raise ValueError(f"unknown report format {fmt}")
+
+
+def capacity_curve_by_threshold(df: DataFrame, score: str, label: str, shares) -> DataFrame:
+    """Recall, precision and flag rate when flagging score >= the interpolated quantile at 1 - share,
+    for each share (the threshold form of the capacity curve; ties may flag more than the share)."""
+    counts = value_counts(df.withColumn("_g", F.lit(0)), score, ["_g"], {"pos": F.col(label).cast("long")})
+    probs = {f"t{i}": 1.0 - float(s) for i, s in enumerate(shares)}
+    q = quantiles_from_counts(counts.select("_g", score, "n"), score, probs, ["_g"])
+    grid = q.select(F.explode(F.array(*[F.struct(F.lit(float(s)).alias("share"), F.col(f"t{i}").alias("threshold"))
+                                        for i, s in enumerate(shares)])).alias("e")).select("e.*")
+    joined = F.broadcast(grid).crossJoin(counts.select(score, "n", "pos"))
+    agg = joined.groupBy("share", "threshold").agg(
+        F.sum(F.when(F.col(score) >= F.col("threshold"), F.col("n")).otherwise(0)).alias("flagged"),
+        F.sum(F.when(F.col(score) >= F.col("threshold"), F.col("pos")).otherwise(0)).alias("hits"),
+        F.sum("n").alias("rows"), F.sum("pos").alias("positives"))
+    return agg.select("share", "threshold", ratio(F.col("hits"), F.col("positives"), 0.0).alias("recall"),
+                      ratio(F.col("hits"), F.col("flagged"), 0.0).alias("precision"),
+                      ratio(F.col("flagged"), F.col("rows"), 0.0).alias("flag_rate"))

@@ -139,3 +139,16 @@ def test_early_window_source_choice(spark, tmp_path):
     from retentio.plans.prep_jobs import MissingClickSource, build_early_window
     with pytest.raises(MissingClickSource):
         build_early_window(spark)
+
+
+def test_threshold_capacity_curve_matches_numpy(spark):
+    from retentio.operators.evaluation import capacity_curve_by_threshold
+    rng = np.random.default_rng(9)
+    s, y = rng.random(300).round(2), (rng.random(300) < 0.4).astype(int)
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(s, y)], "s double, y int")
+    got = {round(r.share, 3): r for r in capacity_curve_by_threshold(df, "s", "y", [0.1, 0.25, 0.5]).collect()}
+    for share in (0.1, 0.25, 0.5):
+        t = np.percentile(s, (1 - share) * 100)
+        f = s >= t
+        assert abs(got[share].recall - (y[f].sum() / y.sum())) < 1e-12
+        assert abs(got[share].flag_rate - f.mean()) < 1e-12
