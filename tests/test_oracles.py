@@ -63,3 +63,15 @@ def test_job_matches_sql_on_odd_rows(spark, module, job, tmp_path):
     df = getattr(module, job)(spark, sf_dir("odd"), **kwargs)
     ok, msg = compare(df, con, getattr(module, job.upper() + "_SQL"))
     assert ok, msg
+
+
+LARGER = [(fj, "fairness_heterogeneity_test"), (fj, "fairness_release_gate"), (fj, "fairness_attribute_summary"),
+          (mj, "batch_fairness"), (mj, "cumulative_fairness")]
+
+
+@pytest.mark.parametrize("module,job", LARGER, ids=[j for _, j in LARGER])
+def test_fairness_tests_with_gated_groups(spark, module, job):
+    """At the larger scale several groups reach the positive counts that enable the tests."""
+    con = duckdb_over(sf_dir("sf0.1"))
+    ok, msg = compare(getattr(module, job)(spark, sf_dir("sf0.1")), con, getattr(module, job.upper() + "_SQL"))
+    assert ok, msg
