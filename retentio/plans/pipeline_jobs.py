@@ -102,14 +102,25 @@ def check_leakage(features=FEATURES) -> None:
         raise LeakageError(f"features include forbidden, label or protected columns: {bad}")
 
 
-def leakage_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Role of every integrated column (joined with the demographics read from student_info) and
-    whether it may enter the model; refuses a feature list that touches forbidden columns."""
+def leakage_guard(spark: SparkSession, data_dir: str, label: str = "label_non_completion",
+                  separation: float = 0.45) -> DataFrame:
+    """Role of every integrated column and whether it may enter the model (refusing a feature list
+    that touches forbidden, label or protected columns), plus a data check: the AUC of each numeric
+    column alone against the label on the at-risk population, with columns that separate the label
+    almost perfectly (|AUC - 0.5| > ``separation``) marked as suspected leaks."""
+    from retentio.operators import evaluation as ev
     check_leakage(FEATURES)
-    cols = integrated(spark, data_dir, check=False).columns
-    info_cols = cleaned(spark, data_dir, "student_info", dedup=False).columns
-    cols = list(dict.fromkeys(list(cols) + list(info_cols)))
-    return spark.createDataFrame(leakage_report(cols), "column_name string, role string, allowed boolean")
+    integ = integrated(spark, data_dir, check=False)
+    roles = spark.createDataFrame(leakage_report(integ.columns), "column_name string, role string, allowed boolean")
+    numeric = [f.name for f in integ.schema.fields
+               if f.dataType.simpleString() in ("bigint", "int", "double") and f.name not in (label, "id_student")]
+    pop = integ.where(F.col("in_population") == 1)
+    long = pop.select(F.col(label).alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric])).alias("e")) \
+        .select("_y", "e.*").where(F.col("v").isNotNull())
+    aucs = ev.auc(long, "v", "_y", ["column_name"]).select("column_name", F.col("auc").alias("single_column_auc"))
+    return roles.join(aucs, "column_name", "left").withColumn(
+        "suspected_leak", F.coalesce(F.abs(F.col("single_column_auc") - 0.5) > separation, F.lit(False)))
 
 
 def _secret(secret: str | None) -> str:
