@@ -76,15 +76,29 @@ def perturb(rows: DataFrame, keys: Sequence[str], features: Sequence[str], bins:
         zs.append((f, own))
     out = exploded.select(*cols, *[own.alias(f"_own_{f}") for f, own in zs])
     return out.select(*keys, "sample", *[F.col(f"_d_{f}.v").alias(f) for f in features],
-                      *[(F.col(f"_d_{f}.b") == F.col(f"_own_{f}")).cast("double").alias(f"z_{f}") for f in features])
+                      *[(F.col(f"_d_{f}.b") == F.col(f"_own_{f}")).cast("double").alias(f"z_{f}") for f in features],
+                      *[F.col(f"_own_{f}").alias(f"b_{f}") for f in features])
 
 
-def fit_surrogates(scored: DataFrame, keys: Sequence[str], features: Sequence[str], k: int = 6,
+def rule_text(feature: str, band: int, edges: Sequence[float]) -> str:
+    """Readable condition for a quartile band (band -1 is the missing-value band)."""
+    if band == -1:
+        return f"{feature} is missing"
+    if band == 0:
+        return f"{feature} <= {edges[0]:g}"
+    if band >= len(edges):
+        return f"{feature} > {edges[-1]:g}"
+    return f"{edges[band - 1]:g} < {feature} <= {edges[band]:g}"
+
+
+def fit_surrogates(scored: DataFrame, keys: Sequence[str], features: Sequence[str], bins: dict, k: int = 6,
                    alpha: float = 1.0) -> DataFrame:
     """Per row key: kernel-weighted ridge of the model score on the z indicators; the k largest
-    absolute weights with their rule text ('feature in the row's bin')."""
+    absolute weights with their rule text (the row's own quartile band of the feature)."""
     width = 0.75 * math.sqrt(len(features))
     zcols = [f"z_{f}" for f in features]
+    bcols = [f"b_{f}" for f in features]
+    edges = {f: bins[f]["edges"] for f in features}
     keys = list(keys)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -100,12 +114,12 @@ def fit_surrogates(scored: DataFrame, keys: Sequence[str], features: Sequence[st
         head = pdf.iloc[0]
         return pd.DataFrame({**{c: [head[c]] * len(order) for c in keys},
                              "rank": np.arange(1, len(order) + 1, dtype=np.int32),
-                             "rule": [features[i] + " in its current band" for i in order],
+                             "rule": [rule_text(features[i], int(head[bcols[i]]), edges[features[i]]) for i in order],
                              "weight": coef[1:][order], "intercept": [coef[0]] * len(order)})
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in scored.select(*keys).schema.fields)
     schema += ", rank int, rule string, weight double, intercept double"
-    return scored.select(*keys, "score", *zcols).groupBy(*keys).applyInPandas(fit, schema)
+    return scored.select(*keys, "score", *zcols, *bcols).groupBy(*keys).applyInPandas(fit, schema)
 
 
 pickle_by_value(__name__)

@@ -234,6 +234,6 @@ def local_surrogate_explanations(spark: SparkSession, data_dir: str, out_dir: st
     pert = sr.perturb(flagged, KEYS, NUMERIC, bins, samples)
     context = flagged.select(*KEYS, *[c for c in data.columns if c not in NUMERIC and c not in KEYS])
     rows = pert.join(context, KEYS)
-    scored_pert = md.positive_score(model.transform(rows)).select(*KEYS, "score",
-                                                                   *[f"z_{f}" for f in NUMERIC])
-    return sr.fit_surrogates(scored_pert, KEYS, NUMERIC, 6)
+    scored_pert = md.positive_score(model.transform(rows)).select(
+        *KEYS, "score", *[f"z_{f}" for f in NUMERIC], *[f"b_{f}" for f in NUMERIC])
+    return sr.fit_surrogates(scored_pert, KEYS, NUMERIC, bins, 6)
