@@ -270,7 +270,7 @@ def cohort_breakdown(df: DataFrame, score: str, label: str, flag: str, dimension
 
 def export_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a flat report as one CSV (with header) or JSON-lines file set."""
-    writer = df.coalesce(1).write.mode("overwrite")
+    writer = df.coalesce(1).write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     elif fmt == "json":

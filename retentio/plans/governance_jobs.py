@@ -94,13 +94,13 @@ def duplicate_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     otherwise writes the deduplicated tables."""
     out = _out(spark, out_dir, "duplicates")
     report_path = f"{out}/duplicate_report"
-    duplicate_counts_all(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(report_path)
+    duplicate_counts_all(spark, data_dir).coalesce(1).write.mode("errorifexists").parquet(report_path)
     report = spark.read.parquet(report_path)
     bad = [r["table_name"] for r in report.where("conflict").select("table_name").collect()]
     if bad:
         raise DuplicateConflict(f"key repeats exceed exact repeats in {bad}; report at {report_path}")
     for t in RAW_TABLES:
-        cleaned(spark, data_dir, t).write.mode("overwrite").parquet(f"{out}/{t}")
+        cleaned(spark, data_dir, t).write.mode("errorifexists").parquet(f"{out}/{t}")
     return report
 
 
@@ -155,7 +155,7 @@ def clean_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
         counts.append(cl.duplicate_counts(cleaned(spark, data_dir, t, dedup=False), TABLE_KEYS[t])
                       .select(F.lit(t).alias("table_name"), "*"))
     dup = counts[0].unionByName(counts[1])
-    dup.coalesce(1).write.mode("overwrite").parquet(f"{out}/duplicate_report")
+    dup.coalesce(1).write.mode("errorifexists").parquet(f"{out}/duplicate_report")
     dup = spark.read.parquet(f"{out}/duplicate_report")
     bad = [r["table_name"] for r in dup.where(F.col("key_surplus") > F.col("exact_surplus")).collect()]
     if bad:
@@ -165,13 +165,13 @@ def clean_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
     if offenders:
         raise DomainError(f"labels outside their domains: {[(r[0], r[1]) for r in offenders]}")
     regs = cleaned(spark, data_dir, "student_registration")
-    info.write.mode("overwrite").parquet(f"{out}/student_info")
-    regs.write.mode("overwrite").parquet(f"{out}/student_registration")
+    info.write.mode("errorifexists").parquet(f"{out}/student_info")
+    regs.write.mode("errorifexists").parquet(f"{out}/student_registration")
     info, regs = spark.read.parquet(f"{out}/student_info"), spark.read.parquet(f"{out}/student_registration")
     conflicts = cl.label_conflicts(info, regs)
-    conflicts.write.mode("overwrite").parquet(f"{out}/quarantine")
+    conflicts.write.mode("errorifexists").parquet(f"{out}/quarantine")
     quarantine = spark.read.parquet(f"{out}/quarantine")
-    quarantine.groupBy("reason").count().coalesce(1).write.mode("overwrite").parquet(f"{out}/quarantine_counts")
+    quarantine.groupBy("reason").count().coalesce(1).write.mode("errorifexists").parquet(f"{out}/quarantine_counts")
     return quarantine
 
 
@@ -209,7 +209,7 @@ def expectation_suite_results(spark: SparkSession, data_dir: str, out_dir: str |
     info = cleaned(spark, data_dir, "student_info")
     joined = regs.join(info, KEYS, "left")
     out = _out(spark, out_dir, "expectations")
-    dq.evaluate(joined, registration_suite()).coalesce(1).write.mode("overwrite").parquet(f"{out}/summary")
+    dq.evaluate(joined, registration_suite()).coalesce(1).write.mode("errorifexists").parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")
     failed = [r["rule"] for r in summary.where(~F.col("success")).collect()]
     if failed and raise_on_failure:
@@ -274,7 +274,7 @@ def bias_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
                    (F.col("n_retained") < 300).alias("small"),
                    F.coalesce(ratio(retention, F.max(retention).over(w)) < 0.8, F.lit(False)).alias("low_ratio"))
     path = f"{_out(spark, out_dir, 'bias_audit')}/report"
-    out.coalesce(1).write.mode("overwrite").parquet(path)
+    out.coalesce(1).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -323,9 +323,9 @@ def privacy_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     plus a personal-data scan of the table's string columns (written beside the report)."""
     info = _repaired_info(spark, data_dir)
     out = _out(spark, out_dir, "privacy")
-    pv.pii_scan(info, "student_info").coalesce(1).write.mode("overwrite").parquet(f"{out}/pii_scan")
+    pv.pii_scan(info, "student_info").coalesce(1).write.mode("errorifexists").parquet(f"{out}/pii_scan")
     report = pv.k_anonymity(info, PRIVACY_VARIANTS, "id_student", k)
-    report.coalesce(1).write.mode("overwrite").parquet(f"{out}/k_anonymity")
+    report.coalesce(1).write.mode("errorifexists").parquet(f"{out}/k_anonymity")
     return spark.read.parquet(f"{out}/k_anonymity")
 
 
@@ -392,7 +392,7 @@ def audit_table_profile(spark: SparkSession, data_dir: str, out_dir: str | None
     for p in parts[1:]:
         profile = profile.unionByName(p)
     out = _out(spark, out_dir, "audit")
-    profile.coalesce(1).write.mode("overwrite").parquet(f"{out}/profiles")
+    profile.coalesce(1).write.mode("errorifexists").parquet(f"{out}/profiles")
     profile = spark.read.parquet(f"{out}/profiles")
     records = profile.select(
         F.current_timestamp().cast("timestamp").alias("ts_utc"), F.lit(None).cast("string").alias("run_id"),

@@ -128,9 +128,9 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def save_model(spark: SparkSession, model, path: str, meta: dict) -> None:
     """Persist the pipeline model and, beside it, its thresholds and feature list."""
-    model.write().overwrite().save(f"{path}/pipeline")
+    model.write().save(f"{path}/pipeline")
     spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string").coalesce(1) \
-        .write.mode("overwrite").json(f"{path}/meta")
+        .write.mode("errorifexists").json(f"{path}/meta")
 
 
 def load_model(spark: SparkSession, path: str):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,7 @@ def integrated(spark: SparkSession, data_dir: str, check: bool = True) -> DataFr
 
 def materialise(df: DataFrame, path: str) -> DataFrame:
     """Write and read back: cuts the lineage and survives executor loss."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -228,10 +229,19 @@ def promote(spark: SparkSession, staged: dict[str, str], live_dir: str, summary:
             raise RuntimeError(f"read-back of {name} differs from the staged table")
         paths[name] = dst
     manifest = spark.createDataFrame([(version, json.dumps(paths, sort_keys=True))], "version string, tables string")
-    manifest.coalesce(1).write.mode("overwrite").json(f"{live_dir.rstrip('/')}/manifest")
+    stamp = f"{int(time.time() * 1000):015d}-{version}"
+    manifest.coalesce(1).write.mode("errorifexists").json(f"{live_dir.rstrip('/')}/manifest/release={stamp}")
     return version
 
 
+def live_tables(spark: SparkSession, live_dir: str) -> dict[str, str]:
+    """The tables of the newest committed release.  A release becomes visible only when its
+    manifest folder is committed, so readers switch from one complete release to the next."""
+    manifests = spark.read.json(f"{live_dir.rstrip('/')}/manifest")
+    newest = manifests.orderBy(F.col("release").desc()).first()
+    return json.loads(newest["tables"])
+
+
 def validate_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          secret: str | None = None) -> DataFrame:
     """Run both suites on the integrated and model-ready tables; promote the staged tiers only

@@ -47,7 +47,7 @@ def early_window_clicks(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or scratch_dir(spark, "early_window")
     obs = Observation("click_log_source")
     clicks = _clicks(spark, data_dir).observe(obs, F.count(F.lit(1)).alias("source_rows"))
-    fe.click_window(clicks, CUTOFF_DAY).write.mode("overwrite").parquet(f"{out}/window")
+    fe.click_window(clicks, CUTOFF_DAY).write.mode("errorifexists").parquet(f"{out}/window")
     window = spark.read.parquet(f"{out}/window")
     au.append_audit(au.audit_records(spark, "features", [
         {"action": "read", "dataset": "student_vle", "path": data_dir, "rows": int(obs.get["source_rows"]),

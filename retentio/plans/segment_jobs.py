@@ -74,8 +74,8 @@ def kmeans_segments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = out_dir or scratch_dir(spark, "segments")
     spark.createDataFrame([(i, names[i], *map(float, c)) for i, c in enumerate(centres)],
                           "centroid int, segment string, c1 double, c2 double, c3 double, c4 double") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{out}/centroids")
-    stats.coalesce(1).write.mode("overwrite").parquet(f"{out}/module_statistics")
+        .coalesce(1).write.mode("errorifexists").parquet(f"{out}/centroids")
+    stats.coalesce(1).write.mode("errorifexists").parquet(f"{out}/module_statistics")
     named = [(names[i], tuple(map(float, c))) for i, c in enumerate(centres)]
     return sg.nearest_centroid(z, named).select(*KEYS, "segment")
 

@@ -51,7 +51,7 @@ def ingest_table(spark: SparkSession, data_dir: str, name: str, out_dir: str) ->
     obs = Observation(f"ingest_{name}")
     observed = raw.observe(obs, *cleaning_metrics(raw))
     path = f"{out_dir.rstrip('/')}/{name}"
-    typed(observed, name).write.mode("overwrite").parquet(path)
+    typed(observed, name).write.mode("errorifexists").parquet(path)
     m = obs.get
     return {"table_name": name, "rows": int(m["rows"]), "n_columns": len(raw.columns),
             "nulls_from_marker": int(m["nulls_from_marker"] or 0), "padded_values": int(m["padded_values"] or 0),
@@ -89,6 +89,6 @@ def ingest_csv_all(spark: SparkSession, raw_dir: str, out_dir: str, tables=RAW_T
         df = read_raw_csv(spark, f"{raw_dir.rstrip('/')}/{file_names.get(t, t)}.csv", t)
         obs = Observation(f"ingest_csv_{t}")
         path = f"{out_dir.rstrip('/')}/{t}"
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         out.append({"table_name": t, "rows": int(obs.get["rows"]), "n_columns": len(df.columns), "path": path})
     return out

@@ -1,8 +1,8 @@
 """Replay of arriving cohorts as a stream: score each micro-batch, log its predictions, and keep
 additive fairness counts so running recall by group can be read at any time.
 
-Each micro-batch writes to a folder named by its batch id with overwrite, so a batch re-run
-after a failure replaces its own output and never doubles it; progress lives in the checkpoint.
+Each micro-batch writes to a folder named by its batch id; a batch re-run after a failure finds
+its committed folder and keeps it, so output is never doubled; progress lives in the checkpoint.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retentio.streaming.runner import write_once
+
 SCORED_SCHEMA = T.StructType([
     T.StructField("code_module", T.StringType()), T.StructField("code_presentation", T.StringType()),
     T.StructField("id_student", T.LongType()), T.StructField("y", T.IntegerType()),
@@ -25,12 +27,12 @@ def replay(spark: SparkSession, source: str, out_dir: str, checkpoint: str, thre
 
     def process(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.withColumn("flagged", F.col("s") >= threshold).withColumn("batch_id", F.lit(batch_id))
-        flagged.write.mode("overwrite").parquet(f"{out}/predictions/batch_id={batch_id}")
+        write_once(flagged.drop("batch_id"), f"{out}/predictions/batch_id={batch_id}")
         counts = flagged.groupBy("gender").agg(
             F.count_if(F.col("y") == 1).alias("positives"),
             F.count_if((F.col("y") == 1) & F.col("flagged")).alias("hits"),
             F.count(F.lit(1)).alias("rows"), F.count_if("flagged").alias("flags"))
-        counts.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        write_once(counts, f"{out}/counts/batch_id={batch_id}")
 
     query = (spark.readStream.schema(SCORED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
              .parquet(source).writeStream.option("checkpointLocation", checkpoint)

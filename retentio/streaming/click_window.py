@@ -16,7 +16,7 @@ from retentio.functions.text import clean_text
 from retentio.operators.features import distinct_days, week_bounds
 from retentio.session import scratch_dir
 from retentio.sources.tables import SCHEMAS
-from retentio.streaming.runner import run_complete
+from retentio.streaming.runner import read_latest, run_complete
 
 
 def click_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_click_window(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or scratch_dir(spark, "stream_click_window")
     source = f"{data_dir.rstrip('/')}/student_vle*.parquet"
     maintain_click_window(spark, source, f"{out}/table", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    return read_latest(spark, f"{out}/table")
 
 
 def _window_sql() -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retentio.functions.timefmt import utc_day
 from retentio.session import scratch_dir
 from retentio.sources.tables import SCHEMAS
-from retentio.streaming.runner import run_complete
+from retentio.streaming.runner import read_latest, run_complete
 
 
 def daily_served(log: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def stream_prediction_monitor(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or scratch_dir(spark, "stream_prediction_monitor")
     maintain_daily_served(spark, f"{data_dir.rstrip('/')}/prediction_log*.parquet", f"{out}/table",
                           f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    return read_latest(spark, f"{out}/table")
 
 
 STREAM_PREDICTION_MONITOR_SQL = """

@@ -10,6 +10,7 @@ from retentio.operators.features import click_window
 from retentio.sources.tables import cleaned
 from retentio.streaming.click_window import maintain_click_window
 from retentio.streaming.prediction_monitor import daily_served, maintain_daily_served
+from retentio.streaming.runner import read_latest
 
 from .conftest import sf_dir
 from .helpers import rows_of
@@ -35,12 +36,12 @@ def test_click_window_stream_resumes_without_double_counting(spark, tmp_path):
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     os.link(paths[0], os.path.join(source, "part-0.parquet"))
     maintain_click_window(spark, source, table, ckpt)
-    first = spark.read.parquet(table).count()
+    first = read_latest(spark, table).count()
     for p in paths[1:]:
         os.link(p, os.path.join(source, os.path.basename(p)))
     maintain_click_window(spark, source, table, ckpt)
     maintain_click_window(spark, source, table, ckpt)
-    got = spark.read.parquet(table)
+    got = read_latest(spark, table)
     want = click_window(cleaned(spark, sf_dir("sf0.01"), "student_vle", dedup=False))
     cols = want.columns
     assert first > 0
@@ -58,7 +59,7 @@ def test_prediction_monitor_stream_resumes(spark, tmp_path):
     maintain_daily_served(spark, source, table, ckpt)
     from retentio.sources.tables import read_table
     want = daily_served(read_table(spark, sf_dir("sf0.01"), "prediction_log"))
-    got = spark.read.parquet(table).select(*want.columns)
+    got = read_latest(spark, table).select(*want.columns)
     assert sorted(rows_of(got.toPandas())) == sorted(rows_of(want.toPandas()))
 
 
