@@ -266,7 +266,7 @@ def target_check(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     family, params = CHAMPION
     rows = []
     for label in LABELS:
-        data = model_table(spark, data_dir, out_dir, label=label)
+        data = model_table(spark, data_dir, f"{out_dir.rstrip('/')}/{label}" if out_dir else None, label=label)
         oof = md.out_of_fold(data, family, params, label, NUMERIC, KEYS, "fold", (0, 1, 2, 3, 4))
         per_fold = ev.auc(oof, "oof_score", label, ["fold"])
         agg = per_fold.agg(F.avg("auc").alias("auc_mean"), F.stddev_pop("auc").alias("auc_sd")).first()
