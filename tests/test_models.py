@@ -80,3 +80,25 @@ def test_counterfactual_feasibility_rules(spark):
     schema = ", ".join([f"{k} double" for k in base] + [f"cf_{k} double" for k in base])
     got = [r[0] for r in spark.createDataFrame(rows, schema).select(feasible()).collect()]
     assert got == [True, False, False]
+
+
+def test_kmeans_segments_laws(spark, tmp_path):
+    from retentio.operators import segments as sg
+    from retentio.plans import segment_jobs as sj
+
+    from .conftest import sf_dir
+    out = str(tmp_path / "seg")
+    seg = sj.kmeans_segments(spark, sf_dir("sf0.01"), out)
+    cents = {r.segment: (r.c1, r.c2, r.c3, r.c4) for r in spark.read.parquet(f"{out}/centroids").collect()}
+    assert sorted(cents) == sorted(sg.SEGMENT_NAMES)
+    z = sj.engagement_zscores(spark, sf_dir("sf0.01"))
+    rows = seg.join(z, ["code_module", "code_presentation", "id_student"]).toPandas()
+    assert set(rows["segment"]) == set(sg.SEGMENT_NAMES)
+    for name, g in rows.groupby("segment"):
+        mean = g[["z1", "z2", "z3", "z4"]].to_numpy().mean(axis=0)
+        assert np.abs(mean - np.array(cents[name])).max() < 1e-4
+    pts = rows[["z1", "z2", "z3", "z4"]].to_numpy()
+    names = list(cents)
+    d = np.stack([np.sqrt(((pts - np.array(cents[n])) ** 2).sum(axis=1)) for n in names], axis=1)
+    own = np.array([names.index(s) for s in rows["segment"]])
+    assert (d[np.arange(len(rows)), own] <= d.min(axis=1) + 1e-12).all()
