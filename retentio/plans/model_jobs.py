@@ -101,12 +101,20 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
     data = model_table(spark, data_dir, out)
     train = data.where(F.col("fold").isin(*TRAIN_FOLDS))
     n_train = train.count()
-    results = None
-    for family in md.FAMILIES:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def search(family: str) -> DataFrame:
         draws = md.sample_params(family, md.DRAWS[family], 42, n_train)
-        r = md.grouped_search(train, family, draws, LABEL, NUMERIC, "fold", TRAIN_FOLDS,
-                              balanced=(family == "logistic_regression"))
-        results = r if results is None else results.unionByName(r)
+        return md.grouped_search(train, family, draws, LABEL, NUMERIC, "fold", TRAIN_FOLDS,
+                                 balanced=(family == "logistic_regression"))
+
+    # The three searches are independent; running them side by side keeps the cluster busy
+    # while each one waits on its many small fitting jobs.
+    with ThreadPoolExecutor(max_workers=len(md.FAMILIES)) as pool:
+        parts = list(pool.map(search, md.FAMILIES))
+    results = parts[0]
+    for r in parts[1:]:
+        results = results.unionByName(r)
     best = results.orderBy(F.col("ap_mean").desc(), F.col("family"), F.col("draw")).first()
     params = json.loads(best["params"])
     balanced = best["family"] == "logistic_regression"
