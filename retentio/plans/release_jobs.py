@@ -30,9 +30,10 @@ def retrain_decision_job(spark: SparkSession, data_dir: str, out_dir: str | None
     family, params = CHAMPION
     train = data.where(F.col("fold").isin(*TRAIN_FOLDS))
     test = _attrs(data.where(F.col("fold") == 0))
-    rows = []
-    gate_pass = None
-    for role, seed in (("champion", 42), ("challenger", 7)):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def evaluate(role_seed):
+        role, seed = role_seed
         model = md.fit(train, family, params, LABEL, NUMERIC, seed)
         oof = md.out_of_fold(train, family, params, LABEL, NUMERIC, [*KEYS, "gender"], "fold", TRAIN_FOLDS, seed)
         thr = oof.select(ev.threshold_value(oof, "oof_score", CAPACITY).alias("t")).first()["t"]
@@ -40,14 +41,20 @@ def retrain_decision_job(spark: SparkSession, data_dir: str, out_dir: str | None
         a = ev.auc(scored.withColumn("_g", F.lit(1)), "score", LABEL, ["_g"]).first()["auc"]
         rec = scored.agg(ev.ratio(F.count_if((F.col(LABEL) == 1) & (F.col("score") >= thr)),
                                   F.count_if(F.col(LABEL) == 1), 0.0)).first()[0]
-        rows.append((role, a, rec, thr))
-        if role == "challenger":
-            eo = fa.equal_opportunity_thresholds(oof, "oof_score", LABEL, "gender", ("M", "F"), CAPACITY)
-            thresholds = {r["gender"]: r["threshold"] for r in eo.collect()}
-            flagged = fa.apply_group_thresholds(scored, "score", "gender", thresholds, thr)
-            groups = fa.group_table(flagged, LABEL, "flagged", PROTECTED_ATTRIBUTES, GATE_MIN_POSITIVES)
-            gate = fa.release_gate(fa.attribute_summary(groups), fa.heterogeneity(groups), GAP_LIMIT, P_VALUE_LIMIT)
-            gate_pass = gate.where(F.col("attribute") == "overall").first()["passed"]
+        return (role, a, rec, thr), oof, scored
+
+    # Champion and challenger are fitted side by side; both see the same folds and hold-out.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        (champ_row, _, _), (chall_row, oof, scored) = list(pool.map(evaluate, (("champion", 42),
+                                                                               ("challenger", 7))))
+    rows = [champ_row, chall_row]
+    thr = chall_row[3]
+    eo = fa.equal_opportunity_thresholds(oof, "oof_score", LABEL, "gender", ("M", "F"), CAPACITY)
+    thresholds = {r["gender"]: r["threshold"] for r in eo.collect()}
+    flagged = fa.apply_group_thresholds(scored, "score", "gender", thresholds, thr)
+    groups = fa.group_table(flagged, LABEL, "flagged", PROTECTED_ATTRIBUTES, GATE_MIN_POSITIVES)
+    gate = fa.release_gate(fa.attribute_summary(groups), fa.heterogeneity(groups), GAP_LIMIT, P_VALUE_LIMIT)
+    gate_pass = gate.where(F.col("attribute") == "overall").first()["passed"]
     champ, chall = ({"auc": r[1], "recall": r[2]} for r in rows)
     decision = md.decide(champ, chall, bool(gate_pass))
     verdict = "reject" if not decision["register_as_challenger"] else \
