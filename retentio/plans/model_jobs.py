@@ -271,15 +271,19 @@ def seed_stability(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def target_check(spark: SparkSession, data_dir: str, out_dir: str | None = None, margin: float = 0.03) -> DataFrame:
     """Grouped cross-validated AUC of both labels; switch to non-completion when it gains >= 0.03."""
+    from concurrent.futures import ThreadPoolExecutor
     family, params = CHAMPION
-    rows = []
-    for label in LABELS:
+
+    def check(label: str) -> tuple:
         data = model_table(spark, data_dir, f"{out_dir.rstrip('/')}/{label}" if out_dir else None, label=label)
         oof = md.out_of_fold(data, family, params, label, NUMERIC, KEYS, "fold", (0, 1, 2, 3, 4))
         per_fold = ev.auc(oof, "oof_score", label, ["fold"])
         agg = per_fold.agg(F.avg("auc").alias("auc_mean"), F.stddev_pop("auc").alias("auc_sd")).first()
         base = data.agg(F.avg(label)).first()[0]
-        rows.append((label, agg["auc_mean"], agg["auc_sd"], base))
+        return label, agg["auc_mean"], agg["auc_sd"], base
+
+    with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
+        rows = list(pool.map(check, LABELS))
     diff = rows[1][1] - rows[0][1]
     decision = "label_non_completion" if diff >= margin else "label_withdrew_after_30"
     return spark.createDataFrame([(*r, diff, decision) for r in rows],
