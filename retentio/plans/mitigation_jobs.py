@@ -113,7 +113,11 @@ def reweighted_classifier(data: DataFrame, rounds: int = 30, eta: float = 5.0, t
             s = md.positive_score(model.transform(prepared)).select(*KEYS, F.col("score").alias("_s"))
             acc = acc.join(s, KEYS).select(*KEYS, GROUP, "y", (F.col("total") + F.col("_s")).alias("total")) \
                 .checkpoint()
-            flagged = ev.flag_at_capacity(acc.withColumn("avg", F.col("total") / (r + 1)), "avg", [], CAPACITY)
+            # Inside the loop the capacity threshold is the bounded-summary quantile (rank error
+            # below 1e-4 of the rows); final comparisons use the exact one.
+            avg_df = acc.withColumn("avg", F.col("total") / (r + 1))
+            t = avg_df.agg(F.percentile_approx("avg", 1.0 - CAPACITY, 10000)).first()[0]
+            flagged = avg_df.withColumn("flag", F.col("avg") >= F.lit(t))
             rec = {row[GROUP]: row["r"] for row in flagged.groupBy(GROUP).agg(
                 ev.ratio(F.count_if((F.col("y") == 1) & F.col("flag")), F.count_if(F.col("y") == 1)).alias("r"))
                 .collect()}
