@@ -102,3 +102,24 @@ def test_kmeans_segments_laws(spark, tmp_path):
     d = np.stack([np.sqrt(((pts - np.array(cents[n])) ** 2).sum(axis=1)) for n in names], axis=1)
     own = np.array([names.index(s) for s in rows["segment"]])
     assert (d[np.arange(len(rows)), own] <= d.min(axis=1) + 1e-12).all()
+
+
+def test_recall_parity_thresholds_match_brute_force(spark):
+    from retentio.plans.mitigation_jobs import recall_parity_thresholds
+    rng = np.random.default_rng(4)
+    rows = [(g, float(round(rng.random(), 2)), int(rng.random() < 0.4)) for g in ("M", "F") for _ in range(150)]
+    df = spark.createDataFrame(rows, "gender string, s double, y int")
+    grid = [0.1, 0.5, 0.9]
+    got = {(r.t, r.gender): r for r in recall_parity_thresholds(df, "s", "y", "gender", grid).collect()}
+    pdf = df.toPandas()
+    for t in grid:
+        tp_all = fp_all = 0
+        for g, part in pdf.groupby("gender"):
+            cands = [v for v in sorted(part.s.unique(), reverse=True)
+                     if (part[(part.s >= v)].y.sum() / part.y.sum()) >= t - 1e-12]
+            thr = max(cands)
+            assert got[(t, g)].threshold == thr
+            tp_all += part[(part.s >= thr)].y.sum()
+            fp_all += ((part.s >= thr) & (part.y == 0)).sum()
+        ba = (tp_all / pdf.y.sum() + 1 - fp_all / (pdf.y == 0).sum()) / 2
+        assert abs(got[(t, "M")].balanced_accuracy - ba) < 1e-12
