@@ -246,8 +246,11 @@ SELECT rule, evaluated, unexpected, coalesce(ok, unexpected = 0) AS success FROM
 
 # ---------------------------------------------------------------- bias audit
 
-def bias_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Retention into the at-risk population and outcome rates per attribute and group."""
+def bias_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_size: int = 300,
+               min_ratio: float = 0.8) -> DataFrame:
+    """Retention into the at-risk population and outcome rates per attribute and group; groups with
+    fewer than ``min_size`` retained registrations are small, and groups retained at under
+    ``min_ratio`` of the attribute's best retention are flagged."""
     regs = cleaned(spark, data_dir, "student_registration")
     info = _repaired_info(spark, data_dir).withColumn("_info", F.lit(True))
     j = regs.join(info, KEYS, "left")
@@ -271,8 +274,9 @@ def bias_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
                    ratio(F.col("n_retained"), F.sum("n_retained").over(w)).alias("share_retained"),
                    ratio(F.col("_wd"), F.col("n_retained")).alias("withdrawal_rate"),
                    ratio(F.col("_nc"), F.col("n_retained")).alias("non_completion_rate"),
-                   (F.col("n_retained") < 300).alias("small"),
-                   F.coalesce(ratio(retention, F.max(retention).over(w)) < 0.8, F.lit(False)).alias("low_ratio"))
+                   (F.col("n_retained") < min_size).alias("small"),
+                   F.coalesce(ratio(retention, F.max(retention).over(w)) < min_ratio, F.lit(False))
+                   .alias("low_ratio"))
     path = f"{_out(spark, out_dir, 'bias_audit')}/report"
     out.coalesce(1).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

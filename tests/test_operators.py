@@ -152,3 +152,24 @@ def test_threshold_capacity_curve_matches_numpy(spark):
         f = s >= t
         assert abs(got[share].recall - (y[f].sum() / y.sum())) < 1e-12
         assert abs(got[share].flag_rate - f.mean()) < 1e-12
+
+
+def test_column_list_rule_passes_then_fails_on_an_extra_column(spark):
+    from retentio.operators import quality as dq
+    df = spark.createDataFrame([(i, float(i)) for i in range(5)], "learner long, x double")
+    ok = dq.evaluate(df, [dq.column_list_rule(df, ["learner", "x"])]).first()
+    extra = df.withColumn("date_unregistration", F.lit(1))
+    bad = dq.evaluate(extra, [dq.column_list_rule(extra, ["learner", "x"])]).first()
+    assert ok.success and not bad.success
+
+
+def test_trajectory_naming_finds_four_shapes_and_refuses_flat_centroids(spark):
+    from retentio.operators import segments as sg
+    with pytest.raises(sg.SegmentError):
+        sg.name_centroids(np.zeros((4, 4)))
+    rng = np.random.default_rng(2)
+    shapes = np.array([[-1, -1, -1, -1], [1, 1, 1, 1], [1.5, 0.5, -1, -1], [-1, 0, 1, 1.5]], dtype=float)
+    rows = [tuple(float(v) for v in shapes[i % 4] + rng.normal(scale=0.3, size=4)) for i in range(400)]
+    df = spark.createDataFrame(rows, "z1 double, z2 double, z3 double, z4 double")
+    model = sg.fit_kmeans(df, 4, 3, 42)
+    assert sorted(sg.name_centroids(np.array(model.clusterCenters()))) == sorted(sg.SEGMENT_NAMES)

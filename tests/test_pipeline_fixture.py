@@ -65,3 +65,27 @@ def test_leakage_guard_refuses_forbidden_features():
     with pytest.raises(pp.LeakageError):
         pp.check_leakage(("clicks_0_29", "final_result"))
     pp.check_leakage()
+
+
+def test_bias_audit_flags_small_and_under_retained_groups(spark, tmp_path):
+    from retentio.plans.governance_jobs import bias_audit
+
+    from .fixtures import write_tables
+    run = {"code_module": "AAA", "code_presentation": "2014J"}
+    info, regs = [], []
+    # Invented registrations: band A 10 (5 leave early), band B 10 (all stay), 2 with no band.
+    for i in range(22):
+        band = "10-20%" if i < 10 else ("20-30%" if i < 20 else "?")
+        leaves = i < 5
+        info.append({**run, "id_student": i, "gender": "F", "region": "North",
+                     "highest_education": "HE Qualification", "imd_band": band, "age_band": "0-35",
+                     "num_of_prev_attempts": 0, "studied_credits": 60, "disability": "N",
+                     "final_result": "Withdrawn" if leaves else "Pass"})
+        regs.append({**run, "id_student": i, "date_registration": -5, "date_unregistration": 10 if leaves else None})
+    folder = write_tables(str(tmp_path / "t"), {"student_info": info, "student_registration": regs})
+    rows = {(r.attribute, r.group_value): r for r in
+            bias_audit(spark, folder, str(tmp_path / "out"), min_size=3).collect()}
+    a, b, missing = rows[("imd_band", "10-20%")], rows[("imd_band", "20-30%")], rows[("imd_band", "Missing")]
+    assert (a.n, a.n_retained, a.retention) == (10, 5, 0.5) and a.low_ratio and not a.small
+    assert b.retention == 1.0 and not b.low_ratio
+    assert missing.n == 2 and missing.small
