@@ -188,9 +188,11 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     found = staged(find_regions(rows, length), "seed-regions")
     seeds = staged(found.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("content"),
                                              F.max("content").alias("other")).where("n > 1"), "shared-seeds")
-    contents = found.join(seeds.where("content <> other").select("seed"), "seed").groupBy("seed", "content") \
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("k1", "k2", "start", "windows")).alias("at"))
-    contents = staged(contents.select("seed", "content", "copies", "at.*"), "seed-contents")
+    # Grouping by one value made of both columns shuffles anew, so that Spark can split the join of a hot seed.
+    contents = found.join(seeds.where("content <> other").select("seed"), "seed") \
+        .groupBy(F.struct("seed", "content").alias("g")) \
+        .agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("k1", "k2", "start", "windows")])
+    contents = staged(contents.select("g.*", "copies", "k1", "k2", "start", "windows"), "seed-contents")
     crowded = staged(contents.groupBy("seed").count().where(F.col("count") > CROWDED)
                      .select("seed", F.lit(True).alias("crowded")), "crowded-seeds")
     wanted = contents.join(crowded, "seed", "left").groupBy("k1", "k2").agg(F.collect_list(F.struct(
