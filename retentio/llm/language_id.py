@@ -25,7 +25,7 @@ TRAINING_ROWS = 20_000         # labelled documents to learn from, at most
 SWITCH = 12.0                  # log-likelihood that a change of language must gain
 WRONG_SCRIPT = -30.0           # score of a word in a language that does not use its script
 RARE_SCRIPT = 0.002            # share of a language's words below which it does not use a script
-SLICE = 4 << 20                # bytes scored at once
+SLICE = 1 << 20                # bytes scored at once
 
 # First bytes of UTF-8 letters by script: Latin, Greek, Cyrillic, Armenian and Hebrew, Arabic and Syriac,
 # South and South-East Asian, Kana and Han, Hangul.

@@ -102,6 +102,7 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
                                                     F.col("repeated").alias("_repeated")), "repeated-lines")
     text = F.col("text").cast("string")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_repeated", i)), "\n")
+    found = found.hint("merge")                   # it grows with the corpus, so it is never broadcast
     return docs.join(found, (docs["doc_id"] == found["_id"]) & (F.xxhash64(text) == found["_key"]), "left") \
         .withColumn("_left", F.when(F.col("_repeated").isNotNull(), left)) \
         .where(F.col("_left").isNull() | F.col("_left").rlike(r"\S")) \

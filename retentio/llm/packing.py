@@ -25,7 +25,7 @@ from retentio.llm.common import process_cache, staged
 
 WINDOW = 1024
 BLOCK_TOKENS = 1 << 22        # tokens a task holds at once; bounds its memory
-CACHE_WORDS = 400_000         # entries of a worker's word cache before it starts afresh
+CACHE_WORDS = 150_000         # entries of a worker's word cache before it starts afresh
 # The split rule of byte-level BPE vocabularies of this family.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

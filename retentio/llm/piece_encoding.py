@@ -21,8 +21,8 @@ from retentio.functions.portable import pickle_by_value
 from retentio.llm.common import process_cache
 
 SPACE = "▁"                # stands for a space in pieces
-CACHE_WORDS = 300_000          # entries of a worker's word cache before it starts afresh
-CHARS_AT_ONCE = 1 << 20        # characters indexed together
+CACHE_WORDS = 150_000          # entries of a worker's word cache before it starts afresh
+CHARS_AT_ONCE = 1 << 18        # characters indexed together
 
 
 def default_model() -> str:

@@ -21,8 +21,8 @@ from retentio.llm.suffix_order import ranges, suffix_orders
 
 LENGTH = 200                   # bytes of a string that counts as repeated
 SEED_BYTES = 32                # bytes of the seed by which equal strings find each other
-SLICE = 4 << 20               # bytes whose seeds are found at once
-SORTED_AT_ONCE = 4 << 20      # bytes whose suffixes are ordered side by side
+SLICE = 2 << 20               # bytes whose seeds are found at once
+SORTED_AT_ONCE = 1 << 20      # bytes whose suffixes are ordered side by side
 CROWDED = 32                  # contents of one seed from which on strings are counted one by one
 
 

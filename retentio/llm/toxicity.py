@@ -30,7 +30,7 @@ MIN_GAIN = 15.0                # chi-square from which on a term's link to the l
 TRAINING_ROWS = 20_000         # labelled documents to learn from, at most
 FACTORS = 4
 CUTOFF = 0.7
-SLICE = 4 << 20
+SLICE = 1 << 20
 
 
 def text_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
