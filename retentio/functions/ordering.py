@@ -18,6 +18,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentio.session import scratch_dir
+
 _RG = "_range_slice"
 
 
@@ -41,8 +43,13 @@ def prefix_sums(df: DataFrame, order_by: Sequence[Column], sums: Sequence[str],
     by = list(partition_by)
     work = df.withColumn("_one", F.lit(1).cast("long"))
     cols = list(sums) + ["_one"]
-    ranged = work.repartitionByRange(*[F.col(c).asc_nulls_first() for c in by], *order_by) \
+    # The slice boundaries are sampled anew by every plan that range-partitions the rows.  Rows and
+    # offsets must agree on them, so the sliced rows are written once and both are computed from that.
+    path = scratch_dir(df.sparkSession, "ordered-slices")
+    sliced = work.repartitionByRange(*[F.col(c).asc_nulls_first() for c in by], *order_by) \
         .withColumn(_RG, F.spark_partition_id())
+    sliced.write.parquet(path)
+    ranged = df.sparkSession.read.schema(sliced.schema).parquet(path)
     w_local = Window.partitionBy(_RG, *by).orderBy(*order_by) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(c).over(w_local).alias(f"_loc_{c}") for c in cols])

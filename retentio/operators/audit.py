@@ -26,13 +26,14 @@ AUDIT_SCHEMA = T.StructType([
 
 
 def _hashable(df: DataFrame) -> list[Column]:
-    """Columns rewritten so hash functions accept them (maps become sorted entry arrays)."""
+    """Columns rewritten so hash functions accept them (maps become sorted entry arrays), each with a
+    null flag: hash functions skip nulls, so a value moved to another column would go unseen."""
     out = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.MapType):
             c = F.array_sort(F.map_entries(c))
-        out.append(c)
+        out += [c.isNull(), c]
     return out
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions.ordering import (prefix_sums, quantiles_from_counts, rank_counts,
@@ -157,8 +157,8 @@ def calibration_bins(df: DataFrame, score: str, label: str, q: int = 10) -> Data
     """Reliability table on quantile bins of the score.
 
     Edges are the interpolated quantiles at 0, 1/q, ..., 1 with repeats kept once;
-    bins are right-closed, the first also holding its lower edge, and numbered by
-    their position in the edge list.  One row per non-empty bin: n, mean score, mean label.
+    bins are right-closed, the first also holding its lower edge.  One row per non-empty
+    bin, numbered from 1 in ascending order: n, mean score, mean label.
     """
     counts = value_counts(df.withColumn("_g", F.lit(0)), score, ["_g"], {
         "pos": F.col(label).cast("long"), "ssum": F.col(score)})
@@ -168,10 +168,12 @@ def calibration_bins(df: DataFrame, score: str, label: str, q: int = 10) -> Data
                               .alias("edges"))
     binned = counts.withColumn("_edges", edge_array.scalar()).withColumn(
         "bin", F.greatest(F.lit(1), F.size(F.filter("_edges", lambda x: x < F.col(score)))).cast("int"))
-    return binned.groupBy("bin").agg(
+    filled = binned.groupBy("bin").agg(
         F.sum("n").alias("n"),
         (F.sum("ssum") / F.sum("n")).alias("predicted"),
         (F.sum("pos") / F.sum("n")).alias("observed"))
+    in_order = Window.partitionBy(F.lit(0)).orderBy("bin")      # at most q rows
+    return filled.withColumn("bin", F.row_number().over(in_order))
 
 
 def capacity_curve(df: DataFrame, score: str, label: str, tie_keys: Sequence[str],

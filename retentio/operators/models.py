@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators import evaluation as ev
 from retentio.operators.preprocess import numeric_statistics
+from retentio.session import scratch_dir
 
 FAMILIES = ("logistic_regression", "random_forest", "boosted_trees")
 DRAWS = {"logistic_regression": 12, "random_forest": 12, "boosted_trees": 20}
@@ -115,7 +116,7 @@ def sample_params(family: str, draws: int, seed: int, n_train: int) -> list[dict
             c = float(10 ** rng.uniform(-3, 1))
             out.append({"C": c, "regParam": 1.0 / (c * max(n_train, 1))})
         elif family == "random_forest":
-            out.append({"numTrees": int(rng.integers(20, 81)), "maxDepth": int(rng.integers(3, 11)),
+            out.append({"numTrees": int(rng.integers(200, 401)), "maxDepth": int(rng.integers(6, 21)),
                         "minInstancesPerNode": int(rng.integers(1, 21)),
                         "featureSubsetStrategy": str(round(float(rng.uniform(0.3, 1.0)), 2))})
         else:
@@ -175,11 +176,13 @@ def grouped_search(data: DataFrame, family: str, draws: list[dict], label: str,
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             fitted = list(pool.map(run, jobs))
-        preds = None
+        # Each model's predictions are written once: a single plan over all models would be evaluated
+        # anew for every metric, and is too large to ship once it holds dozens of forests.
+        path = scratch_dir(spark, "fold-predictions")
         for k, i, model in fitted:
-            scored = positive_score(model.transform(prepared[k][1])).select(
-                F.lit(i).alias("draw"), F.lit(k).alias("k"), label, "score")
-            preds = scored if preds is None else preds.unionByName(scored)
+            positive_score(model.transform(prepared[k][1])).select(
+                F.lit(i).alias("draw"), F.lit(k).alias("k"), label, "score").write.mode("append").parquet(path)
+        preds = spark.read.parquet(path)
         aps = ev.average_precision(preds, "score", label, ["draw", "k"])
         aucs = ev.auc(preds, "score", label, ["draw", "k"]).select("draw", "k", "auc")
         per = aps.join(aucs, ["draw", "k"]).groupBy("draw").agg(
@@ -198,11 +201,11 @@ def grouped_search(data: DataFrame, family: str, draws: list[dict], label: str,
 
 def out_of_fold(data: DataFrame, family: str, params: dict, label: str, numeric: Sequence[str],
                 keys: Sequence[str], fold_col: str = "fold", folds: Sequence[int] = (1, 2, 3, 4),
-                seed: int = 42, parallelism: int = 4) -> DataFrame:
-    """Each training row scored by a model fitted without its fold."""
+                seed: int = 42, parallelism: int = 4, balanced: bool = False) -> DataFrame:
+    """Each training row scored by a model fitted without its fold, class-weighted if ``balanced``."""
     def run(k):
         model = fit(data.where(F.col(fold_col).isin(*folds) & (F.col(fold_col) != k)), family, params, label,
-                    numeric, seed)
+                    numeric, seed, balanced)
         return positive_score(model.transform(data.where(F.col(fold_col) == k))).select(
             *keys, fold_col, label, F.col("score").alias("oof_score"))
 

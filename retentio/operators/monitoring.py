@@ -51,13 +51,14 @@ def wasserstein_from_counts(counts: DataFrame, feature: str, value: str) -> Data
     nxt = ranked.select(feature, (F.col("_i") - 1).alias("_i"), F.col(value).alias("_next"))
     steps = ranked.join(nxt, [feature, "_i"], "left")
     gap = F.coalesce(F.col("_next") - F.col(value), F.lit(0.0))
-    diff = F.abs(F.col("cum_r") / F.col("tot_r") - F.col("cum_c") / F.col("tot_c"))
+    # A side without values has no distribution, and the distance is null.
+    diff = F.abs(F.try_divide("cum_r", "tot_r") - F.try_divide("cum_c", "tot_c"))
     w = steps.groupBy(feature).agg(F.sum(gap * diff).alias("w"))
     ref_counts = counts.where(F.col("r") > 0)
     means = ref_counts.groupBy(feature).agg((F.sum(F.col("r") * F.col(value)) / F.sum("r")).alias("_mean"))
     ref = ref_counts.join(means, feature).groupBy(feature).agg(
         F.sqrt(F.sum(F.col("r") * (F.col(value) - F.col("_mean")) ** 2) / F.sum("r")).alias("sd"))
-    return w.join(ref, feature, "inner").select(feature, (F.col("w") / F.col("sd")).alias("distance"))
+    return w.join(ref, feature, "inner").select(feature, F.try_divide("w", "sd").alias("distance"))
 
 
 def jensen_shannon(long: DataFrame, feature: str, category: str, side: str) -> DataFrame:

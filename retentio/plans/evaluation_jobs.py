@@ -136,7 +136,9 @@ e AS (SELECT list_sort(list_distinct(quantile_cont(s, [0.0, 0.1, 0.2, 0.3, 0.4,
              AS edges FROM scored),
 b AS (SELECT CAST(greatest(1, len(list_filter(e.edges, lambda x: x < s))) AS INTEGER) AS bin, s, y
       FROM scored, e)
-SELECT bin, count(*) AS n, avg(s) AS predicted, avg(y) AS observed FROM b GROUP BY 1"""
+SELECT CAST(row_number() OVER (ORDER BY bin) AS INTEGER) AS bin, count(*) AS n, avg(s) AS predicted,
+       avg(y) AS observed
+FROM b GROUP BY b.bin"""
 
 
 def capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:

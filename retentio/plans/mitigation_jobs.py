@@ -87,13 +87,11 @@ EG_FEATURES = ["num_of_prev_attempts", "studied_credits", "clicks_pre_start", "c
                "first_active_day"]
 
 
-def reweighted_classifier(data: DataFrame, rounds: int = 30, eta: float = 5.0, tol: float = 0.01,
-                          patience: int = 4):
+def reweighted_classifier(data: DataFrame, rounds: int = 30, eta: float = 5.0, tol: float = 0.01):
     """Exponentiated-gradient style reduction for recall parity: each round refits a weighted
     logistic model and raises the weight of positives in groups whose recall is below the mean;
     the final score is the average of the rounds' scores.  No group is used at decision time.
-    Stops at ``rounds``, when the gap is within ``tol``, or after ``patience`` rounds without
-    a smaller gap.
+    Stops at ``rounds`` or when the gap is within ``tol``.
 
     Preprocessing is fitted once; the running score sum is checkpointed every round, so the
     lineage (and the work per round) stays constant.
@@ -123,9 +121,7 @@ def reweighted_classifier(data: DataFrame, rounds: int = 30, eta: float = 5.0, t
                 .collect()}
             gap = max(rec.values()) - min(rec.values())
             history.append((r, rec.get("M"), rec.get("F"), gap, dict(weights)))
-            best = min(h[3] for h in history)
-            stale = r - min(i for i, h in enumerate(history) if h[3] == best)
-            if gap <= tol or stale >= patience:
+            if gap <= tol:
                 break
             mean = sum(rec.values()) / len(rec)
             weights = {g: weights[g] * math.exp(eta * (mean - rec[g])) for g in GROUPS}
@@ -148,7 +144,7 @@ def exponentiated_gradient_mitigation(spark: SparkSession, data_dir: str, rounds
                                  "weight_m double, weight_f double")
 
 
-def mitigation_comparison(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+def mitigation_comparison(spark: SparkSession, data_dir: str, rounds: int = 30) -> DataFrame:
     """Single threshold, equal-opportunity group thresholds, the recall-parity optimiser and the
     reweighted model compared by flag rate, recall, precision, recall gap and AUC."""
     rows = _rows(spark, data_dir)

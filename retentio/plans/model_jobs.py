@@ -119,7 +119,7 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
     params = json.loads(best["params"])
     balanced = best["family"] == "logistic_regression"
     model = md.fit(train, best["family"], params, LABEL, NUMERIC, 42, balanced)
-    oof = md.out_of_fold(train, best["family"], params, LABEL, NUMERIC, KEYS, "fold", TRAIN_FOLDS)
+    oof = md.out_of_fold(train, best["family"], params, LABEL, NUMERIC, KEYS, "fold", TRAIN_FOLDS, balanced=balanced)
     threshold = ev.threshold_value(oof, "oof_score", CAPACITY)
     test = _score(model, data.where(F.col("fold") == 0))
     metrics = _metrics(test, LABEL, threshold).withColumn("threshold", threshold).first()
@@ -179,14 +179,16 @@ def baseline_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
                          ((F.abs(F.xxhash64(F.lit(42), *[F.col(k) for k in KEYS])) % 1000003) / 1000003.0)
                          .alias("score"))]
     subsets = {"registration_only": list(REGISTRATION_FEATURES), "first_assessment_only": ["n_due_by_30",
-               "n_submitted_by_30", "mean_score_by_30"]}
+               "n_submitted_by_30", "submit_rate_by_30"]}
     for name, cols in subsets.items():
         m = md.fit(train, "logistic_regression", {"regParam": 1.0 / max(train.count(), 1)}, LABEL, cols, 42, True)
         parts.append(_score(m, test).select(F.lit(name).alias("baseline"), LABEL, "score"))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    flagged = ev.flag_at_capacity(scored, "score", ["baseline"], CAPACITY)
+    # The majority class is "completes", so that baseline flags nobody.
+    flagged = ev.flag_at_capacity(scored, "score", ["baseline"], CAPACITY) \
+        .withColumn("flag", F.col("flag") & (F.col("baseline") != "majority"))
     a = ev.auc(flagged, "score", LABEL, ["baseline"]).select("baseline", "n", "auc")
     ap = ev.average_precision(flagged, "score", LABEL, ["baseline"])
     c = ev.classification_metrics(flagged, "score", LABEL, "flag", ["baseline"]).select(

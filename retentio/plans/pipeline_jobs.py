@@ -258,15 +258,15 @@ def validate_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def promote_staged_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           secret: str | None = None) -> DataFrame:
-    """Stage the tiers, then write them to a versioned location, check the read-back and switch
-    the live manifest at once (no validation gate: the gate is validate_and_promote)."""
+    """Stage the tiers, run both suites on what is read back, then write them to a versioned location
+    and switch the live manifest at once.  ``version`` is null when a rule failed and nothing changed."""
     out = out_dir or scratch_dir(spark, "promote")
     integ = materialise(integrated(spark, data_dir), f"{out}/integrated")
     staged = publish(integ, f"{out}/staged", _secret(secret))
     paths = {r["tier"]: r["path"] for r in staged.collect()}
-    ok = spark.createDataFrame([("staged", 0, 0, True)], "rule string, evaluated bigint, unexpected bigint, "
-                                                          "success boolean")
-    version = promote(spark, paths, f"{out}/live", ok)
-    return staged.withColumn("version", F.lit(version))
+    expected = cleaned(spark, data_dir, "student_registration").select(*KEYS).distinct().count()
+    summary = materialise(validate(integ, spark.read.parquet(paths["model_ready"]), expected), f"{out}/summary")
+    version = promote(spark, paths, f"{out}/live", summary)
+    return staged.withColumn("version", F.lit(version).cast("string"))
 
 

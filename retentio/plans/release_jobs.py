@@ -98,7 +98,7 @@ def dashboard_data_build(spark: SparkSession, data_dir: str, out_dir: str | None
         "risk_bands": ev.risk_bands(scored, "score", LABEL, ev.threshold_value(scored, "score", CAPACITY)),
         "cohort_breakdown": ev.cohort_breakdown(flagged, "score", LABEL, "flag",
                                                 ("gender", "age_band", "disability", "imd_band", "code_module"),
-                                                F.lit(0)),
+                                                F.col("label_withdrew_after_30")),
         "score_histograms": fa.score_histograms(scored, "score", LABEL, PROTECTED_ATTRIBUTES, 1000),
         "effect_curves": ex.effect_curves(effects, 8, 10, {"submit_rate_by_30": (-0.001, 0.001, 0.999, 1.0)}),
         "segment_profiles": profile,

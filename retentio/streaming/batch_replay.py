@@ -45,10 +45,13 @@ def running_fairness(spark: SparkSession, out_dir: str, min_positives: int = 100
     """Recall by gender over all batches so far, per batch in arrival order, with the gap when both
     groups have enough positives.  Reads only the small per-batch count tables."""
     counts = spark.read.parquet(f"{out_dir.rstrip('/')}/counts")
+    # A batch without a gender adds nothing to its totals, but still has them.
+    every = counts.select("batch_id").distinct().crossJoin(F.broadcast(spark.createDataFrame([("M",), ("F",)], "gender string")))
+    counts = every.join(counts, ["batch_id", "gender"], "left").fillna(0, ["positives", "hits"])
     w = Window.partitionBy("gender").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     cum = counts.select("batch_id", "gender", F.sum("positives").over(w).alias("p"), F.sum("hits").over(w).alias("h"))
     wide = cum.groupBy("batch_id").pivot("gender", ["M", "F"]).agg(F.first("p").alias("p"), F.first("h").alias("h"))
-    rm, rf = F.col("M_h") / F.col("M_p"), F.col("F_h") / F.col("F_p")
+    rm, rf = F.try_divide("M_h", "M_p"), F.try_divide("F_h", "F_p")
     ok = (F.col("M_p") >= min_positives) & (F.col("F_p") >= min_positives)
     return wide.select("batch_id", F.col("M_p").alias("positives_m"), F.col("F_p").alias("positives_f"),
                        rm.alias("recall_m"), rf.alias("recall_f"), F.when(ok, F.abs(rm - rf)).alias("recall_gap"))
