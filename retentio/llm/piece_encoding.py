@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions.portable import pickle_by_value
-from retentio.llm.common import process_cache
+from retentio.llm.common import by_size, process_cache
 
 SPACE = "▁"                # stands for a space in pieces
 CACHE_WORDS = 150_000          # entries of a worker's word cache before it starts afresh
+SLICE = 2 << 20                # characters of text split into words at once
 CHARS_AT_ONCE = 1 << 18        # characters indexed together
 
 
@@ -197,7 +198,8 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     def run(batches):
         model = worker_model(shared.value)
         for batch in batches:
-            ids = model.encode([t or "" for t in batch.column(1).to_pylist()])
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            ids = [x for a, b in by_size(texts, SLICE) for x in model.encode(texts[a:b])]
             yield pa.record_batch([batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
                                    pa.array(ids, pa.binary())], names=["doc_id", "n_pieces", "ids"])
 
