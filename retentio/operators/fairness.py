@@ -168,11 +168,16 @@ def equal_opportunity_thresholds(df: DataFrame, score: str, label: str, group: s
     frac = F.col("pos") - F.floor(F.col("pos"))
     thresholds = picked.select("i", group, F.when(frac == 0, F.col("v_lo")).otherwise(
         F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * frac).alias("threshold"))
-    # Flagged rows and flagged positives per target from score counts of all rows.
+    # Thresholds take their place among the score counts of all rows, behind equal scores, where the
+    # running totals from the highest score down are the rows and positives that they flag.
     all_counts = value_counts(rows, score, [group], {"pos": F.col(label).cast("long")})
-    th = F.broadcast(thresholds)
-    flagged = all_counts.join(th, group, "inner").where(F.col(score) >= F.col("threshold")) \
-        .groupBy("i", group).agg(F.sum("n").alias("flagged"), F.sum("pos").alias("hits"))
+    thresholds = thresholds.checkpoint()
+    nothing = F.lit(0).cast("long")
+    placed = all_counts.select(group, F.col(score).cast("double").alias("at"), F.lit(None).cast("int").alias("i"),
+                               "n", "pos").unionByName(
+        thresholds.select(group, F.col("threshold").alias("at"), "i", nothing.alias("n"), nothing.alias("pos")))
+    flagged = prefix_sums(placed, [F.col("at").desc(), F.col("i").asc_nulls_first()], ["n", "pos"], [group]) \
+        .where("i is not null").select("i", group, F.col("cum_n").alias("flagged"), F.col("cum_pos").alias("hits"))
     per = thresholds.join(flagged, ["i", group], "left").join(
         all_counts.groupBy(group).agg(F.sum("pos").alias("positives")), group, "left").checkpoint()
     n_rows = rows.agg(F.count(F.lit(1))).scalar()

@@ -78,12 +78,12 @@ def active_days(clicks: DataFrame, cutoff: int = CUTOFF_DAY,
 
 def weekly_clicks(clicks: DataFrame, cutoff: int = CUTOFF_DAY,
                   keys: Sequence[str] = REGISTRATION_KEY, prefix: str = "wk") -> DataFrame:
-    """The four weekly click sums of the first days, one row per registration with any."""
+    """The four weekly click sums of the first days and the active days ``d``, one row per registration with any."""
     day = F.col("date")
+    inside = (day >= 0) & (day < cutoff)
     aggs = [F.sum(F.when(_in_window(day, lo, hi), F.col("sum_click")).otherwise(0)).cast("long")
             .alias(f"{prefix}{i}") for i, (lo, hi) in enumerate(week_bounds(cutoff), start=1)]
-    aggs.append(F.sum(F.col("sum_click")).cast("long").alias("_total"))
-    return (clicks.where((day >= 0) & (day < cutoff)).groupBy(*keys).agg(*aggs).drop("_total"))
+    return clicks.where(inside).groupBy(*keys).agg(*aggs, distinct_days(day, inside, cutoff).alias("d"))
 
 
 def densify_clicks(registrations: DataFrame, window: DataFrame,

@@ -29,16 +29,16 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def recall_parity_thresholds(df: DataFrame, score: str, label: str, group: str, grid=TPR_GRID) -> DataFrame:
     """For each common recall target t, each group's highest threshold reaching recall t, and the
     overall balanced accuracy of flagging at those thresholds.  Work is on per-group ROC tables
-    (counts per distinct score); the fixed target grid is broadcast."""
+    (counts per distinct score); each target meets the one score per group at which it is first reached."""
     spark = df.sparkSession
     roc = rank_counts(df, score, label, [group], descending=True).select(
         group, score, "cum_pos", "cum_neg", "tot_pos", "tot_neg",
-        (F.col("cum_pos") / F.col("tot_pos")).alias("tpr"))
+        (F.col("cum_pos") / F.col("tot_pos")).alias("tpr"),
+        ((F.col("cum_pos") - F.col("pos")) / F.col("tot_pos")).alias("before"))
     targets = F.broadcast(spark.createDataFrame([(float(t),) for t in grid], "t double"))
-    reach = roc.join(targets, F.col("tpr") >= F.col("t") - 1e-12, "inner").groupBy("t", group).agg(
-        F.max_by(F.struct(score, "cum_pos", "cum_neg", "tot_pos", "tot_neg"), F.col(score)).alias("p"))
-    per = reach.select("t", group, F.col(f"p.{score}").alias("threshold"), "p.cum_pos", "p.cum_neg", "p.tot_pos",
-                       "p.tot_neg")
+    first_reached = (F.col("tpr") >= F.col("t") - 1e-12) & (F.col("before") < F.col("t") - 1e-12)
+    per = roc.join(targets, first_reached).select("t", group, F.col(score).alias("threshold"), "cum_pos", "cum_neg",
+                                                  "tot_pos", "tot_neg")
     n_groups = len(df.select(group).distinct().collect())
     overall = per.groupBy("t").agg(
         F.count(F.lit(1)).alias("_g"), F.sum("cum_pos").alias("tp"), F.sum("cum_neg").alias("fp"),

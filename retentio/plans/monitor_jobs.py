@@ -18,6 +18,7 @@ from retentio.operators import monitoring as mo
 from retentio.plans.evaluation_jobs import _sql_stack
 from retentio.plans.prep_jobs import click_window_table
 from retentio.plans.scored import KEYS, SCORED_ROWS_CTES, scored_rows
+from retentio.session import ensure_checkpoint_dir
 
 BATCH = "code_presentation"
 FIXED_THRESHOLD = 0.5
@@ -32,13 +33,17 @@ DRIFT_SHARE_MEDIUM = 0.30
 DRIFT_FEATURES = ("clicks_pre_start", "clicks_0_29", "active_days_0_29", "distinct_sites_0_29", "first_active_day")
 
 
-def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_rows(spark, data_dir).withColumn("flag", F.col("s") >= FIXED_THRESHOLD)
+def _flagged(spark: SparkSession, data_dir: str, days: DataFrame | None = None) -> DataFrame:
+    return scored_rows(spark, data_dir, days=days).withColumn("flag", F.col("s") >= FIXED_THRESHOLD)
 
 
 def batch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per presentation: size, base rate, AUC, recall, precision, flag rate, mean score, calibration gap."""
-    s = _flagged(spark, data_dir)
+    return performance(_flagged(spark, data_dir))
+
+
+def performance(s: DataFrame) -> DataFrame:
+    """``batch_performance`` of flagged, scored rows."""
     y, f = F.col("y") == 1, F.col("flag")
     agg = s.groupBy(BATCH).agg(
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("base_rate"), F.count_if(y & f).alias("tp"),
@@ -79,7 +84,12 @@ def batch_groups(flagged: DataFrame, min_positives: int) -> DataFrame:
 def batch_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per presentation and attribute: recall gap, heterogeneity p-value and flag-rate ratio
     over groups with 50 or more positives."""
-    groups = batch_groups(_flagged(spark, data_dir), MONITOR_MIN_POSITIVES)
+    return group_fairness(_flagged(spark, data_dir))
+
+
+def group_fairness(flagged: DataFrame) -> DataFrame:
+    """``batch_fairness`` of flagged, scored rows."""
+    groups = batch_groups(flagged, MONITOR_MIN_POSITIVES)
     summary = fa.attribute_summary(groups, [BATCH])
     tests = fa.heterogeneity(groups, [BATCH])
     two = F.col("n_gated") >= 2
@@ -158,15 +168,10 @@ SELECT code_presentation, CAST(pm AS BIGINT) AS positives_m, CAST(pf AS BIGINT)
 FROM r"""
 
 
-def _reference_batch(spark: SparkSession, data_dir: str) -> str:
-    return scored_rows(spark, data_dir).agg(F.min(BATCH)).first()[0]
-
-
-def batch_drift(spark: SparkSession, data_dir: str, reference: str) -> DataFrame:
-    """Per batch: score PSI and the share of drifted click features against the reference batch."""
-    s = scored_rows(spark, data_dir)
+def batch_drift(s: DataFrame, clicks: DataFrame, reference: str) -> DataFrame:
+    """Per batch of scored rows: score PSI and the share of drifted click features against the reference batch."""
     psi_rows = mo.psi(s.select(BATCH, "s"), "s", BATCH, reference, 10).select(BATCH, "psi")
-    feats = s.select(*KEYS).join(click_window_table(spark, data_dir), KEYS, "left").na.fill(0)
+    feats = s.select(*KEYS).join(clicks, KEYS, "left").na.fill(0)
     long = feats.select(BATCH, F.explode(F.array(*[
         F.struct(F.lit(f).alias("f"), F.col(f).cast("double").alias("value")) for f in DRIFT_FEATURES])).alias("e")) \
         .select(BATCH, "e.*")
@@ -185,14 +190,29 @@ def batch_drift(spark: SparkSession, data_dir: str, reference: str) -> DataFrame
     return psi_rows.join(share, BATCH, "full")
 
 
+def replay(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Performance, drift and alerts of every batch, from one scan of the click log.
+
+    Performance and drift have one row per batch and are stored, as several results are read from them.
+    """
+    ensure_checkpoint_dir(spark)
+    clicks = click_window_table(spark, data_dir).checkpoint()
+    scored = _flagged(spark, data_dir, clicks.select(*KEYS, F.col("active_days_0_29").alias("d")))
+    reference = scored.agg(F.min(BATCH)).first()[0]
+    perf = performance(scored).checkpoint()
+    drift = batch_drift(scored, clicks, reference).checkpoint()
+    return perf, drift, raise_alerts(perf, group_fairness(scored), drift, reference)
+
+
 def batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per batch: high (AUC below 0.70, PSI >= 0.25, IMD p < 0.05, a significant gap
     above 5 points), medium (recall down more than 5 points from the reference batch, flag
     rate outside 15-35%, drift share >= 0.30), low (PSI >= 0.10, any other gap above 5 points)."""
-    reference = _reference_batch(spark, data_dir)
-    perf = batch_performance(spark, data_dir)
-    fair = batch_fairness(spark, data_dir)
-    drift = batch_drift(spark, data_dir, reference)
+    return replay(spark, data_dir)[2]
+
+
+def raise_alerts(perf: DataFrame, fair: DataFrame, drift: DataFrame, reference: str) -> DataFrame:
+    """``batch_alerts`` from the batches' performance, fairness and drift."""
     ref_recall = perf.where(F.col(BATCH) == reference).select("recall").scalar()
     fair_b = fair.groupBy(BATCH).agg(
         F.bool_or((F.col("attribute") == "imd_band") & (F.col("p_value") < 0.05)).alias("imd_sig"),
@@ -222,8 +242,7 @@ def batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status per batch ('alert' on any high alert, 'warning' on any other, else 'ok') and overall,
     where the overall status is also 'alert' when the last batch's AUC is below the floor."""
-    alerts = batch_alerts(spark, data_dir)
-    perf = batch_performance(spark, data_dir)
+    perf, _, alerts = replay(spark, data_dir)
     per = mo.status_rollup(alerts, [BATCH], perf.select(BATCH))
     last_auc = perf.orderBy(F.col(BATCH).desc()).limit(1).select("auc").scalar()
     worst = per.agg(F.max(F.when(F.col("status") == "alert", 2).when(F.col("status") == "warning", 1)
@@ -235,10 +254,8 @@ def monitor_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replay report: per batch performance, drift, alert counts by severity and status."""
-    reference = _reference_batch(spark, data_dir)
-    perf = batch_performance(spark, data_dir)
-    drift = batch_drift(spark, data_dir, reference)
-    alerts = batch_alerts(spark, data_dir)
+    perf, drift, alerts = replay(spark, data_dir)
+    alerts = alerts.checkpoint()
     counts = alerts.groupBy(BATCH).pivot("level", ["high", "medium", "low"]).count().na.fill(0)
     status = mo.status_rollup(alerts, [BATCH], perf.select(BATCH))
     return perf.join(drift, BATCH, "left").join(counts, BATCH, "left").join(status, BATCH, "left") \

@@ -97,12 +97,16 @@ FROM r LEFT JOIN w ON r.code_module = w.code_module AND r.code_presentation = w.
                    AND r.id_student = w.id_student"""
 
 
-def weekly_engagement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four weekly click sums of the first 30 days for every registration (0 when none)."""
+def weekly_engagement_matrix(spark: SparkSession, data_dir: str, with_days: bool = False) -> DataFrame:
+    """The four weekly click sums of the first 30 days for every registration (0 when none).
+
+    ``with_days`` adds the distinct active days as ``d``.
+    """
     regs = _regs(spark, data_dir).select(*KEYS).distinct()
     weeks = fe.weekly_clicks(_clicks(spark, data_dir), CUTOFF_DAY)
     j = regs.join(weeks, KEYS, "left")
-    return j.select(*KEYS, *[F.coalesce(F.col(f"wk{i}"), F.lit(0)).cast("long").alias(f"wk{i}") for i in range(1, 5)])
+    return j.select(*KEYS, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                             for c in ("wk1", "wk2", "wk3", "wk4", *["d"] * with_days)])
 
 
 _WEEKS_SQL = f"""SELECT code_module, code_presentation, id_student,

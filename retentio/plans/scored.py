@@ -27,16 +27,18 @@ def registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned(spark, data_dir, "student_registration").select(*KEYS).distinct()
 
 
-def scored_rows(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF_DAY, materialise: bool = True) -> DataFrame:
+def scored_rows(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF_DAY, materialise: bool = True,
+                days: DataFrame | None = None) -> DataFrame:
     """keys, y, d, s, final_result and the demographic attributes (imd_band repaired).
 
     Every job reads this table several times (thresholds, counts, joins back), so by
     default it is checkpointed once to the session's checkpoint folder: the click-log
     aggregation runs once per job and the lineage of later stages starts from files.
+    A job that has aggregated the click log already passes its active days as ``days`` (keys, d).
     """
     info = cleaned(spark, data_dir, "student_info")
-    clicks = cleaned(spark, data_dir, "student_vle", dedup=False)
-    days = active_days(clicks, cutoff)
+    if days is None:
+        days = active_days(cleaned(spark, data_dir, "student_vle", dedup=False), cutoff)
     d = F.coalesce(F.col("d"), F.lit(0)).cast("long")
     out = (registrations(spark, data_dir)
            .join(info, KEYS, "inner")

@@ -12,14 +12,18 @@ from retentio.operators import evaluation as ev
 from retentio.operators import segments as sg
 from retentio.plans.prep_jobs import TEST_PERIOD, WEEKLY_ENGAGEMENT_MATRIX_SQL, weekly_engagement_matrix
 from retentio.plans.scored import KEYS, SCORED_ROWS_CTES, scored_rows
-from retentio.session import scratch_dir
+from retentio.session import ensure_checkpoint_dir, scratch_dir
 
 SILHOUETTE_ROWS = 5000
 
 
 def engagement_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log weekly clicks standardised within each module by training mean and sample sd."""
-    weekly = weekly_engagement_matrix(spark, data_dir)
+    return zscores(weekly_engagement_matrix(spark, data_dir))
+
+
+def zscores(weekly: DataFrame) -> DataFrame:
+    """``engagement_zscores`` of a weekly engagement matrix."""
     stats = sg.module_statistics(weekly, F.col("code_presentation") != TEST_PERIOD)
     return sg.standardise(weekly, stats, KEYS)
 
@@ -41,8 +45,12 @@ FROM w LEFT JOIN s ON w.code_module = s.code_module"""
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest of the four fixed trajectory centroids for every registration."""
-    z = engagement_zscores(spark, data_dir)
-    return sg.nearest_centroid(z, sg.FIXED_CENTROIDS).select(*KEYS, "segment", "distance")
+    return fixed_segments(weekly_engagement_matrix(spark, data_dir))
+
+
+def fixed_segments(weekly: DataFrame) -> DataFrame:
+    """``assign_segments`` of a weekly engagement matrix."""
+    return sg.nearest_centroid(zscores(weekly), sg.FIXED_CENTROIDS).select(*KEYS, "segment", "distance")
 
 
 def _sql_dist(c) -> str:
@@ -104,12 +112,13 @@ def silhouette_sweep(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fixed trajectory segment: size, share, outcome rate, mean risk, flag rate and median clicks."""
-    scored = ev.flag_at_capacity(scored_rows(spark, data_dir), "s", [], CAPACITY)
-    seg = assign_segments(spark, data_dir).where(F.col("segment").isNotNull())
-    weekly = weekly_engagement_matrix(spark, data_dir).select(
-        *KEYS, (F.col("wk1") + F.col("wk2") + F.col("wk3") + F.col("wk4")).alias("clicks"))
-    rows = scored.join(seg.select(*KEYS, "segment"), KEYS, "inner").join(weekly, KEYS, "left") \
-        .withColumn("clicks", F.coalesce(F.col("clicks"), F.lit(0)).cast("double")).checkpoint()
+    ensure_checkpoint_dir(spark)
+    engagement = weekly_engagement_matrix(spark, data_dir, with_days=True).checkpoint()    # the click log, read once
+    scored = scored_rows(spark, data_dir, days=engagement.select(*KEYS, "d"))
+    scored = ev.flag_at_capacity(scored, "s", [], CAPACITY)
+    seg = fixed_segments(engagement).where(F.col("segment").isNotNull())
+    clicks = engagement.select(*KEYS, sum(F.col(f"wk{i}") for i in range(1, 5)).cast("double").alias("clicks"))
+    rows = scored.join(seg.select(*KEYS, "segment"), KEYS).join(clicks, KEYS).checkpoint()
     agg = rows.groupBy("segment").agg(
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("outcome_rate"), F.avg("s").alias("mean_risk"),
         F.avg(F.col("flag").cast("int")).alias("flag_rate"))
