@@ -150,8 +150,8 @@ def equal_opportunity_thresholds(df: DataFrame, score: str, label: str, group: s
     ranked = prefix_sums(pos_counts, [F.col(score).asc()], ["n"], [group], with_totals=True)
     grid = spark.range(lo, hi + 1).select(
         F.col("id").cast("int").alias("i"),
-        (F.lit(scale) - F.col("id")).cast("double") / F.lit(float(scale))).toDF("i", "q") \
-        .crossJoin(spark.createDataFrame([(g,) for g in groups], f"{group} string"))
+        ((F.lit(scale) - F.col("id")).cast("double") / F.lit(float(scale))).alias("q"),
+        F.explode(F.array(*map(F.lit, groups))).alias(group))
     totals = ranked.select(group, "tot_n").distinct()
     targets = F.broadcast(grid.join(totals, group, "inner").select(
         "i", group, "q", ((F.col("tot_n") - 1).cast("double") * F.col("q")).alias("pos")))
