@@ -31,6 +31,7 @@ def split_level(active: DataFrame, width: int) -> DataFrame:
     groups = staged(cut.groupBy("path", "digit", "ended")
                     .agg(F.count(F.lit(1)).alias("size"), F.max("doc_id").alias("largest"))
                     .where("size > 1").withColumn("group", F.monotonically_increasing_id()), "radix-groups")
+    groups = groups.hint("merge")                 # it grows with the corpus, so it is never broadcast
     return staged(cut.join(groups, ["path", "digit", "ended"], "left")
                   .select("doc_id", "text_sha256", "group", "size", "largest", "ended",
                           F.when(F.col("group").isNotNull() & ~F.col("ended"), F.col("rest")).alias("rest")),
