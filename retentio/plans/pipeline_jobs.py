@@ -168,6 +168,35 @@ def publish_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return publish(integ, f"{out}/staged", _secret(secret))
 
 
+def guarded_publication(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        secret: str | None = None) -> DataFrame:
+    """Publish the three tiers only when no column looks like personal data, by its name or any value.
+
+    All values are scanned before anything is published.  One row per tier, also when publication is
+    refused: who may read it, its rows and learners, and the columns that were flagged.
+    """
+    out = out_dir or scratch_dir(spark, "guarded_publication")
+    return publish_if_clean(materialise(integrated(spark, data_dir, check=False), f"{out}/integrated"),
+                            f"{out}/published", _secret(secret))
+
+
+def publish_if_clean(source: DataFrame, publish_dir: str, secret: str) -> DataFrame:
+    """``guarded_publication`` of an integrated table."""
+    flagged = sorted(r["column_name"] for r in pv.pii_scan(source, "integrated").where("flagged").collect())
+    if not flagged:
+        publish(source.select(*INTEGRATED_COLUMNS), publish_dir, secret)
+    at_risk, left = F.col("in_population") == 1, F.col("left_by_day_30") == 1
+    tables = [("model_ready", "analyst", at_risk), ("audit_attributes", "fairness_auditor", at_risk),
+              ("early_leavers", "analyst", left)]
+    counts = source.agg(*[c for name, _, rows in tables for c in (
+        F.count_if(rows).alias(f"{name}_rows"), F.count_distinct(F.when(rows, F.col("id_student"))).alias(name))])
+    return counts.select(F.explode(F.array(*[F.struct(
+        F.lit(name).alias("table_name"), F.lit(tier).alias("access_tier"), F.col(f"{name}_rows").alias("n_rows"),
+        F.col(name).alias("n_learners")) for name, tier, _ in tables])).alias("t")).select(
+        "t.*", F.array(*map(F.lit, flagged)).cast("array<string>").alias("flagged_columns"),
+        F.lit(not flagged).alias("published"))
+
+
 def integrated_suite(expected_rows: int, max_conflicts: int = 200) -> list:
     rules = [dq.row_count_between(expected_rows, expected_rows, "table:row_count"), dq.unique_key(KEYS)]
     rules += [dq.not_null(c) for c in ["code_module", "code_presentation", "id_student", "final_result"]]

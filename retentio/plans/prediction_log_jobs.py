@@ -3,13 +3,18 @@ request integrity, score and input drift, and served-decision summaries."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.functions.canonical_json import canonical_json
 from retentio.functions.timefmt import utc_month
+from retentio.operators import audit as au
 from retentio.operators import explain as ex
 from retentio.operators import monitoring as mo
+from retentio.session import scratch_dir
 from retentio.sources.tables import read_table
 
 REFERENCE_MONTH = "2024-10"
@@ -234,3 +239,36 @@ SELECT model.version AS model_version, decision_rule, strftime(created_utc, '%Y-
        count(*) AS requests, count(DISTINCT request_sha256) AS distinct_requests,
        avg(CAST(flagged AS INTEGER)) AS flag_rate, avg(risk_score) AS mean_risk, avg(threshold) AS mean_threshold
 FROM prediction_log GROUP BY 1, 2, 3"""
+
+
+def prediction_log_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             as_of: datetime = datetime(2026, 1, 15, tzinfo=timezone.utc),
+                             months: int = 12) -> DataFrame:
+    """Archive predictions older than ``months`` and write the log that remains.
+
+    The archive is written and compared with its source before the remaining log is; the log that was
+    read is never changed, so a run that stopped halfway is simply repeated.  Counts per month and model
+    version come from the two written tables.
+    """
+    log = _log(spark, data_dir)
+    out = out_dir or scratch_dir(spark, "log_retention")
+    oldest = (pd.Timestamp(as_of) - pd.DateOffset(months=months)).timestamp()
+    expired = F.coalesce(F.col("created_utc") < F.timestamp_seconds(F.lit(int(oldest))), F.lit(False))
+    parts = []
+    for name, rows in (("archive", log.where(expired)), ("log", log.where(~expired))):
+        rows.write.mode("errorifexists").parquet(f"{out}/{name}")
+        written = spark.read.schema(log.schema).parquet(f"{out}/{name}")
+        if written.agg(au.fingerprint(written)).first() != rows.agg(au.fingerprint(rows)).first():
+            raise RuntimeError(f"the written {name} differs from the prediction log")
+        parts.append(written.select(utc_month(spark, F.col("created_utc")).alias("month"),
+                                    F.col("model.version").alias("model_version"),
+                                    F.lit(name == "archive").alias("archived")))
+    return parts[0].unionByName(parts[1]).groupBy("month", "model_version").agg(
+        F.count_if("archived").alias("n_archived"), F.count_if(~F.col("archived")).alias("n_kept"))
+
+
+PREDICTION_LOG_RETENTION_SQL = """
+SELECT strftime(created_utc, '%Y-%m') AS month, model.version AS model_version,
+       count(*) FILTER (coalesce(created_utc < TIMESTAMP '2025-01-15', false)) AS n_archived,
+       count(*) FILTER (NOT coalesce(created_utc < TIMESTAMP '2025-01-15', false)) AS n_kept
+FROM (SELECT * REPLACE (CAST(created_utc AS TIMESTAMP) AS created_utc) FROM prediction_log) GROUP BY 1, 2"""

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retentio.config import CAPACITY
+from retentio.config import CAPACITY, CUTOFF_DAY
 from retentio.functions.ordering import exact_quantiles
 from retentio.operators import evaluation as ev
+from retentio.operators import labels as lb
 from retentio.operators import segments as sg
-from retentio.plans.prep_jobs import TEST_PERIOD, WEEKLY_ENGAGEMENT_MATRIX_SQL, weekly_engagement_matrix
+from retentio.operators.evaluation import ratio
+from retentio.plans.cohort_jobs import PARSED_UPLOAD_SQL, parsed_upload
+from retentio.plans.prep_jobs import (AT_RISK_POPULATION_SQL, LANDMARK_LABELS_SQL, TEST_PERIOD,
+                                      WEEKLY_ENGAGEMENT_MATRIX_SQL, weekly_engagement_matrix)
 from retentio.plans.scored import KEYS, SCORED_ROWS_CTES, scored_rows
 from retentio.session import ensure_checkpoint_dir, scratch_dir
+from retentio.sources.tables import cleaned, sql_cleaned
 
 SILHOUETTE_ROWS = 5000
 
@@ -140,3 +145,98 @@ r AS (SELECT sc.*, seg.segment, CAST(coalesce(wk.wk1 + wk.wk2 + wk.wk3 + wk.wk4,
 SELECT segment, count(*) AS n, count(*) / (SELECT count(*) FROM r) AS share, avg(y) AS outcome_rate,
        avg(s) AS mean_risk, avg(CAST(flag AS INTEGER)) AS flag_rate, median(clicks) AS median_clicks
 FROM r GROUP BY 1"""
+
+
+def save_segment_model(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Save the four trajectory centroids and the module statistics of the training registrations."""
+    spark.createDataFrame([(i, name, *centre) for i, (name, centre) in enumerate(sg.FIXED_CENTROIDS)],
+                          "centroid int, segment string, c1 double, c2 double, c3 double, c4 double") \
+        .coalesce(1).write.mode("errorifexists").parquet(f"{path}/centroids")
+    sg.module_statistics(weekly_engagement_matrix(spark, data_dir), F.col("code_presentation") != TEST_PERIOD) \
+        .coalesce(1).write.mode("errorifexists").parquet(f"{path}/module_statistics")
+
+
+def saved_segments(weekly: DataFrame, path: str, keep: list[str]) -> DataFrame:
+    """Segment and distance of weekly clicks (``code_module``, ``wk1`` to ``wk4``) under a saved segment model."""
+    spark = weekly.sparkSession
+    centroids = [(r["segment"], (r["c1"], r["c2"], r["c3"], r["c4"]))
+                 for r in spark.read.parquet(f"{path}/centroids").orderBy("centroid").collect()]
+    z = sg.standardise(weekly, spark.read.parquet(f"{path}/module_statistics"), keep)
+    return sg.nearest_centroid(z, centroids).select(*keep, "segment", "distance")
+
+
+def segment_cohort_upload(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Engagement segment of every valid uploaded line, without fitting anything anew.
+
+    ``model_dir`` holds a model that ``save_segment_model`` or ``kmeans_segments`` saved; without it the
+    fixed trajectories are saved first.
+    """
+    if model_dir is None:
+        model_dir = scratch_dir(spark, "segment_model")
+        save_segment_model(spark, data_dir, model_dir)
+    lines = parsed_upload(spark, data_dir).where("ok").select(
+        "line_id", "upload_id", F.col("p_code_module").alias("code_module"),
+        *[F.col(f"p_clicks_{w}").alias(w) for w in sg.WEEK_COLS])
+    return saved_segments(lines, model_dir, ["line_id", "upload_id"])
+
+
+SEGMENT_COHORT_UPLOAD_SQL = f"""
+WITH w AS ({WEEKLY_ENGAGEMENT_MATRIX_SQL.strip()}),
+s AS (SELECT code_module, {', '.join(f'avg(ln(1 + wk{i})) AS mean{i}, stddev_samp(ln(1 + wk{i})) AS sd{i}'
+                                   for i in range(1, 5))}
+      FROM w WHERE code_presentation <> '2014J' GROUP BY 1),
+u AS (SELECT line_id, upload_id, upper(trim(code_module)) AS code_module,
+             {', '.join(f'p_clicks_wk{i} AS wk{i}' for i in range(1, 5))}
+      FROM ({PARSED_UPLOAD_SQL}) WHERE field IS NULL),
+z AS (SELECT line_id, upload_id, {', '.join(_sql_z(i) for i in range(1, 5))}
+      FROM u LEFT JOIN s ON u.code_module = s.code_module),
+d AS (SELECT *, {', '.join(f'{_sql_dist(c)} AS d{i}' for i, (_, c) in enumerate(sg.FIXED_CENTROIDS))} FROM z),
+m AS (SELECT *, least(d0, d1, d2, d3) AS dm FROM d)
+SELECT line_id, upload_id,
+       CASE WHEN dm IS NULL THEN NULL WHEN d0 = dm THEN 'Disengaged' WHEN d1 = dm THEN 'Steady'
+            WHEN d2 = dm THEN 'Slipping' ELSE 'Late starter' END AS segment, dm AS distance
+FROM m"""
+
+
+def activity_use_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of learning-site activity that completers and non-completers use in the first 30 days.
+
+    Per module, outcome and activity type over the at-risk population: users, clicks, the share of all
+    learners who used it and its share of all clicks.  Sites that are not listed count as 'unknown'.
+    """
+    regs, info = (cleaned(spark, data_dir, t) for t in ("student_registration", "student_info"))
+    outcome = lb.landmark_labels(regs, info, CUTOFF_DAY).select(
+        *KEYS, F.col("label_non_completion").alias("non_completion"))
+    learners = lb.at_risk_population(regs, info, CUTOFF_DAY).where("in_population = 1").select(*KEYS) \
+        .join(info.select(*KEYS), KEYS, "left_semi").join(outcome, KEYS).distinct()
+    sites = cleaned(spark, data_dir, "vle").groupBy("id_site").agg(F.min("activity_type").alias("activity_type"))
+    use = cleaned(spark, data_dir, "student_vle", dedup=False).where(F.col("date").between(0, CUTOFF_DAY - 1)) \
+        .groupBy(*KEYS, "id_site").agg(F.sum("sum_click").alias("clicks")).join(sites, "id_site", "left") \
+        .groupBy(*KEYS, F.coalesce("activity_type", F.lit("unknown")).alias("activity_type")) \
+        .agg(F.sum("clicks").alias("clicks"))
+    group = ["code_module", "non_completion"]
+    by_type = learners.join(use, KEYS).groupBy(*group, "activity_type").agg(
+        F.count(F.lit(1)).alias("n_users"), F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"))
+    sizes = learners.groupBy(*group).agg(F.count(F.lit(1)).alias("n_learners"))
+    all_clicks = F.sum("clicks").over(Window.partitionBy(*group))         # a few activity types per group
+    return by_type.join(sizes, group).select(
+        *group, "activity_type", "n_users", "clicks", ratio(F.col("n_users"), F.col("n_learners")).alias("reach"),
+        ratio(F.col("clicks"), all_clicks).alias("click_share"))
+
+
+ACTIVITY_USE_BY_OUTCOME_SQL = f"""
+WITH info AS ({sql_cleaned('student_info')}),
+l AS (SELECT DISTINCT p.code_module, p.code_presentation, p.id_student, y.label_non_completion AS non_completion
+      FROM ({AT_RISK_POPULATION_SQL.strip()}) p
+      JOIN ({LANDMARK_LABELS_SQL.strip()}) y USING (code_module, code_presentation, id_student)
+      SEMI JOIN info USING (code_module, code_presentation, id_student) WHERE p.in_population = 1),
+v AS (SELECT id_site, min(activity_type) AS activity_type FROM ({sql_cleaned('vle')}) GROUP BY 1),
+c AS (SELECT l.code_module, l.non_completion, coalesce(v.activity_type, 'unknown') AS activity_type,
+             count(DISTINCT (l.code_presentation, l.id_student)) AS n_users,
+             CAST(coalesce(sum(s.sum_click), 0) AS BIGINT) AS clicks
+      FROM ({sql_cleaned('student_vle', distinct=False)}) s JOIN l USING (code_module, code_presentation, id_student)
+      LEFT JOIN v ON s.id_site = v.id_site WHERE s.date BETWEEN 0 AND 29 GROUP BY 1, 2, 3),
+n AS (SELECT code_module, non_completion, count(*) AS n_learners FROM l GROUP BY 1, 2)
+SELECT c.*, n_users / n_learners AS reach,
+       clicks / nullif(sum(clicks) OVER (PARTITION BY code_module, non_completion), 0) AS click_share
+FROM c JOIN n USING (code_module, non_completion)"""

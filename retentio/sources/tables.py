@@ -43,6 +43,8 @@ SCHEMAS: dict[str, T.StructType] = {
                                  "clicks_0_29", "clicks_wk1", "clicks_wk2", "clicks_wk3",
                                  "clicks_wk4", "active_days_0_29", "distinct_sites_0_29",
                                  "first_active_day")]),
+    "cohort_outcomes": _schema(("line_id", L), ("final_result", S)),
+    "learner_folds": _schema(("id_student", L), ("fold", L), ("cv_fold", L)),
     "prediction_log": _schema(
         ("id", S), ("schema_version", S), ("created_utc", T.TimestampType()),
         ("model", _schema(("algorithm", S), ("version", S), ("stage", S), ("sha256", S))),

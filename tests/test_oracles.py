@@ -52,7 +52,9 @@ def test_job_matches_sql(spark, con, module, job, sql_name, tmp_path):
 ODD_JOBS = [(ev, "roc_auc_by_batch"), (ev, "calibration_bins"), (fj, "fairness_group_table"),
             (pj, "vle_features_densified"), (pj, "assessment_features"), (pj, "at_risk_population"),
             (gj, "categorical_domain_check"), (gj, "bias_audit"), (gj, "privacy_report"), (pl, "top_reasons"),
-            (pl, "served_decisions_summary"), (cj, "rank_caseload"), (sj, "assign_segments")]
+            (pl, "served_decisions_summary"), (cj, "rank_caseload"), (sj, "assign_segments"),
+            (sj, "segment_cohort_upload"), (sj, "activity_use_by_outcome"), (cj, "caseload_outcome_review"),
+            (pl, "prediction_log_retention")]
 
 
 @pytest.mark.parametrize("module,job", ODD_JOBS, ids=[j for _, j in ODD_JOBS])
