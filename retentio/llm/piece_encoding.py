@@ -10,7 +10,7 @@ left.  That is the order in which byte-pair models join pieces, so the ids are t
 from __future__ import annotations
 
 import os
-import re
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +38,12 @@ def suffix_index(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Places of ``symbols`` in the order of the ``depth`` symbols that follow, by doubling."""
     n = len(symbols)
     rank, known = symbols + 1, 1
-    order = np.argsort(rank, kind="stable")
+    order = np.argsort(rank)
     while known < depth:
         after = np.zeros(n, np.int64)
         after[:-known] = rank[known:]
         key = (rank << 32) | after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.diff(key[order], prepend=-1) != 0)
         known *= 2
@@ -69,6 +69,13 @@ class PieceModel:
         self.symbols = np.zeros((self.longest, len(ids)), np.int64)
         for k, piece in enumerate(pieces):
             self.symbols[: len(piece), k] = code_points(piece)
+        known = np.unique(self.symbols)                       # characters of pieces, after the padding's zero
+        self.number = np.zeros(sys.maxunicode + 1, np.int32)
+        self.number[known] = np.arange(len(known))
+        left, right = self.number[self.symbols[:-1]], self.number[self.symbols[1:]]
+        self.neighbours = np.zeros((len(known), len(known)), bool)
+        self.neighbours[left, right] = True
+        self.neighbours[0], self.neighbours[:, 0] = False, False
         self.words: dict[str, bytes] = {}
 
     def edges(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,11 +99,20 @@ class PieceModel:
             piece, low = piece[~ends], low[~ends]
             group = np.maximum.accumulate(np.where(np.diff(key, prepend=-1) != 0, np.arange(n), 0))
         found, which = np.concatenate(found), np.concatenate(which)
-        by_place = np.argsort(found, kind="stable")
+        by_place = np.argsort(found)
         return found[by_place], which[by_place]
 
+    def split(self, text: str) -> list[str]:
+        """The words of ``text``: cut between characters that are neighbours in no piece, so nothing joins across."""
+        if not text:
+            return []
+        text = SPACE + text.replace(" ", SPACE)
+        number = self.number[code_points(text)]
+        cuts = (np.flatnonzero(~self.neighbours[number[:-1], number[1:]]) + 1).tolist()
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+
     def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids (little-endian unsigned 32-bit) of words, none of which has a space after another character."""
+        """Ids (little-endian unsigned 32-bit) of words as ``split`` gives them."""
         symbols = code_points("\0".join([*words, ""]))
         size = np.array([len(w) + 1 for w in words])
         place, piece = self.edges(symbols)
@@ -138,7 +154,7 @@ class PieceModel:
             following = np.minimum(changed + 1, max(len(end) - 1, 0))
             joined[changed] = np.where(last[changed], len(place), edge(start[changed], end[following]))
         start, end, word = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (done_start, done_end, done_word))
-        by_place = np.argsort(start, kind="stable")
+        by_place = np.argsort(start)
         start, end, word = start[by_place], end[by_place], word[by_place]
         at = edge(start, end)
         known = at < len(place)
@@ -156,8 +172,7 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as ``encode_words`` gives them.  An empty text has none."""
-        split = [(SPACE + t.replace(" ", SPACE)) if t else "" for t in texts]
-        split = [re.findall(f"{SPACE}+[^{SPACE}]*", t) for t in split]
+        split = [self.split(t) for t in texts]
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
         new, size = [], 0
