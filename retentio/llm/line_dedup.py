@@ -3,8 +3,10 @@
 Documents that overlap are found through the hashes of their longer lines: each line that several
 documents hold leads from every later holder to the first one, so a line in a million documents makes
 a million candidate pairs and never their square.  Each pair is aligned with patience diff: lines that
-occur once in both documents anchor the alignment, and equal neighbours extend it to common blocks.
-Those blocks are deleted from the later document; the first copy of every line always stays.
+occur once in both documents anchor the alignment, equal neighbours extend it to common blocks, and the
+parts between blocks are aligned in the same way.  Longer lines that are still left, because they are
+repeated or in another order, are paired one by one.  All those blocks are deleted from the later
+document; the first copy of every line always stays.
 """
 
 from __future__ import annotations
@@ -44,20 +46,54 @@ def anchors(a: list, b: list) -> list[tuple[int, int]]:
 
 
 def common_lines(earlier: list, later: list, evidence: set) -> list[int]:
-    """Places in ``later`` that lie in common blocks with at least one line of ``evidence``."""
-    found, next_i, next_j = [], 0, 0
-    for i, j in anchors(earlier, later):
-        if i < next_i or j < next_j:
-            continue                                    # inside the block before
-        while i > next_i and j > next_j and earlier[i - 1] == later[j - 1]:
-            i, j = i - 1, j - 1
-        first = j
-        while i < len(earlier) and j < len(later) and earlier[i] == later[j]:
+    """Places in ``later`` that lie in common blocks with at least one line of ``evidence``.
+
+    The parts between two blocks are aligned again by the lines that occur once there.  Lines of
+    ``evidence`` that no alignment reaches, since they are repeated or in another order, are paired by
+    count, so that every one that ``earlier`` has is found.
+    """
+    found = bytearray(len(later))
+
+    def block(i: int, j: int, low_i: int, low_j: int, high_i: int, high_j: int) -> tuple[int, int, int, int]:
+        first_i, first_j = i, j
+        while first_i > low_i and first_j > low_j and earlier[first_i - 1] == later[first_j - 1]:
+            first_i, first_j = first_i - 1, first_j - 1
+        while i < high_i and j < high_j and earlier[i] == later[j]:
             i, j = i + 1, j + 1
-        if not evidence.isdisjoint(later[first:j]):
-            found += range(first, j)
-        next_i, next_j = i, j
-    return found
+        return first_i, first_j, i, j
+
+    parts = [(0, 0, len(earlier), len(later))]
+    while parts:
+        low_i, low_j, high_i, high_j = parts.pop()
+        if low_i == high_i or evidence.isdisjoint(later[low_j:high_j]):
+            continue
+        next_i, next_j = low_i, low_j
+        for i, j in anchors(earlier[low_i:high_i], later[low_j:high_j]):
+            i, j = i + low_i, j + low_j
+            if i < next_i or j < next_j:
+                continue                                    # inside the block before
+            first_i, first_j, i, j = block(i, j, next_i, next_j, high_i, high_j)
+            parts.append((next_i, next_j, first_i, first_j))
+            if not evidence.isdisjoint(later[first_j:j]):
+                found[first_j:j] = b"\1" * (j - first_j)
+            next_i, next_j = i, j
+        if next_j > low_j:
+            parts.append((next_i, next_j, high_i, high_j))
+
+    left = {x for x, done in zip(later, found) if not done} & evidence
+    where, seen = {x: [] for x in left}, Counter()
+    for i, x in enumerate(earlier if left else ()):
+        if x in left:
+            where[x].append(i)
+    for j, x in enumerate(later if left else ()):
+        if x in left and where[x]:
+            if not found[j]:
+                low, high = found.rfind(1, 0, j) + 1, found.find(1, j)     # between the places found so far
+                _, first, _, end = block(where[x][min(seen[x], len(where[x]) - 1)], j, 0, low, len(earlier),
+                                         len(later) if high < 0 else high)
+                found[first:end] = b"\1" * (end - first)
+            seen[x] += 1
+    return [j for j, done in enumerate(found) if done]
 
 
 def overlaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:

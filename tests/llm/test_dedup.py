@@ -109,6 +109,29 @@ def test_patience_alignment():
     assert line_dedup.common_lines([], b, {"b"}) == [] and line_dedup.common_lines(a, list("gfedcba"), {"a"}) in ([6], [])
 
 
+def test_alignment_leaves_no_shared_line():
+    a = list("abcdefg")
+    assert line_dedup.common_lines(a, list("xayaz"), {"a"}) == [1, 3]               # twice in the later document
+    assert line_dedup.common_lines(list("abac"), list("xay"), {"a"}) == [1]         # twice in the earlier one
+    assert line_dedup.common_lines(a, list("gxcya"), {"a", "c", "g"}) == [0, 2, 4]   # in another order
+    assert line_dedup.common_lines(list("pqxmpr"), list("pzxkpy"), {"p"}) == [0, 4]  # once on each side of an anchor
+    assert line_dedup.common_lines(["a"] * 20_000, ["a"] * 40_000, {"a"}) == list(range(40_000))
+    rng = random.Random(7)
+    for _ in range(500):
+        a, b = (rng.choices("abcdefghij", k=rng.randint(0, 15)) for _ in range(2))
+        evidence = set(a) & set(b) & set("abcde")
+        found = line_dedup.common_lines(a, b, evidence)
+        assert {j for j, x in enumerate(b) if x in evidence} <= set(found) and {b[j] for j in found} <= set(a)
+
+
+def test_repeated_and_reordered_lines_leave_later_documents(make_docs):
+    rng = random.Random(8)
+    one, two, own = (sentence(rng, 12) for _ in range(3))
+    docs = make_docs([(1, "\n".join([one, two, one])), (2, "\n".join([two, own, one, two]))])
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {1: "\n".join([one, two, one]), 2: own}
+
+
 def test_shared_lines_leave_later_documents(make_docs, odd_docs):
     rng = random.Random(3)
     lines = [sentence(rng, 12) for _ in range(12)]
