@@ -31,7 +31,7 @@ def regions(texts: list[bytes], length: int = LENGTH):
 
     A window's seed is its ``SEED_BYTES``-byte part with the smallest hash, so equal windows have equal
     seeds at equal places.  Returns arrays (text, start in the text, windows in the run, seed hash, seed's
-    place in the text).
+    place in the text).  The texts together must be shorter than 2^24 bytes.
     """
     joined = np.frombuffer(b"".join(texts), np.uint8)
     size = np.array([len(t) for t in texts])
@@ -71,6 +71,16 @@ def keyed(docs: DataFrame) -> DataFrame:
                        F.hash(text, "doc_id").alias("k2"))
 
 
+def pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Texts in pieces of at most ``SLICE`` windows, as each piece's text, its start there and its bytes.
+
+    Neighbouring pieces share ``length`` - 1 bytes, so every window lies in exactly one of them.
+    """
+    cut = [(k, at) for k, t in enumerate(texts) for at in range(0, max(len(t) - length + 1, 1), SLICE)]
+    text, start = np.array(cut, np.int64).reshape(-1, 2).T
+    return text, start, [texts[k][at: at + SLICE + length - 1] for k, at in cut]
+
+
 def find_regions(rows: DataFrame, length: int) -> DataFrame:
     """The regions of every text, with hashes of their seed and content."""
     names = ["k1", "k2", "start", "windows", "seed", "content"]
@@ -78,13 +88,13 @@ def find_regions(rows: DataFrame, length: int) -> DataFrame:
     def run(batches):
         from xxhash import xxh64_intdigest
         for batch in batches:
-            texts = batch.column(2).to_pylist()
+            whole, offset, texts = pieces(batch.column(2).to_pylist(), length)
             for a, b in by_size(texts, SLICE):
                 part = texts[a:b]
                 text, start, windows, seed, place = regions(part, length)
                 content = [xxh64_intdigest(part[t][s:e]) for t, s, e in
                            zip(text.tolist(), start.tolist(), (start + windows + length - 1).tolist())]
-                row = pa.array(text + a)
+                row, start = pa.array(whole[text + a]), start + offset[text + a]
                 yield pa.record_batch([batch.column(0).take(row), batch.column(1).take(row),
                                        pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)),
                                        pa.array(seed), pa.array(np.array(content, np.uint64).view(np.int64))],
@@ -229,8 +239,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     documents and are judged on the texts as given.  Null texts count as empty; repeated rows are copies of
     each other; other columns are ignored; an empty table gives an empty result.
     """
-    if length < 2 * SEED_BYTES:
-        raise ValueError(f"strings need {2 * SEED_BYTES} bytes or more")
+    if not 2 * SEED_BYTES <= length <= (1 << 24) - 2 * SLICE:
+        raise ValueError(f"strings need {2 * SEED_BYTES} to {(1 << 24) - 2 * SLICE} bytes")
     rows = keyed(docs)
     spans = staged(repeated_spans(rows, length), "repeated-spans")
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -168,9 +168,10 @@ def plain_removal(rows, length):
     return Counter(out)
 
 
-@pytest.mark.parametrize("crowded", [1, 32])
-def test_repeated_strings(make_docs, odd_docs, monkeypatch, crowded):
+@pytest.mark.parametrize("crowded, piece", [(1, 2 << 20), (32, 2 << 20), (32, 110)])
+def test_repeated_strings(make_docs, odd_docs, monkeypatch, crowded, piece):
     monkeypatch.setattr(repeated_text, "CROWDED", crowded)
+    monkeypatch.setattr(repeated_text, "SLICE", piece)
     rng = random.Random(5)
     passages = [sentence(rng, 40) for _ in range(4)]
     rows = [(i, sentence(rng, 10) + rng.choice(passages)[rng.randint(0, 60):] + sentence(rng, rng.randint(0, 20)))
@@ -181,3 +182,11 @@ def test_repeated_strings(make_docs, odd_docs, monkeypatch, crowded):
     assert Counter((r.doc_id, bytes(r.kept)) for r in got) == plain_removal(raw, 100)
     assert repeated_text.without_repeats(odd_docs).count() == odd_docs.count()
     assert repeated_text.without_repeats(make_docs([])).count() == 0
+
+
+def test_repeated_string_far_into_a_long_text(make_docs):
+    passage = sentence(random.Random(10), 60)
+    letters = np.random.default_rng(10).integers(97, 123, (1 << 24) + 5000, np.uint8).tobytes().decode()
+    docs = make_docs([(1, letters + passage), (2, passage)])
+    got = {r.doc_id: r for r in repeated_text.without_repeats(docs).collect()}
+    assert bytes(got[2].kept) == b"" and got[1].removed == [(len(letters), len(letters) + len(passage))]
