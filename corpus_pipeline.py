@@ -6,7 +6,7 @@ columns of ``documents``.  ``run`` applies them in order, storing what each stag
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm.common import staged
@@ -28,13 +28,15 @@ def line_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates stays: the one with the smallest id."""
-    stays = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(stays["doc_id"])
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return docs.join(stays, same, "left_semi").withColumn("_copy", F.row_number().over(first)) \
-        .where("_copy = 1").drop("_copy")
+    """One document of each group of near-duplicates stays: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so those without an id, or with the same one, are
+    judged by their texts like all others.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_key"), "_row")
+    stays = near_duplicates(rows.select(key.alias("doc_id"), "text")).where("doc_id = component_id").select("doc_id._row")
+    return rows.join(stays, "_row", "left_semi").select(docs.columns)
 
 
 def secret_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

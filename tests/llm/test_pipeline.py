@@ -25,3 +25,14 @@ def test_stages(spark, make_docs, tmp_path):
     left = {r.doc_id: r.text for r in table.collect()}
     assert {1, 4, 6} <= set(left) and not {2, 5, 7} & set(left) and left[4].endswith("token = '[secret]'")
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == len(left)
+
+
+def test_unrelated_rows_without_own_id_stay(make_docs):
+    """Made-up rows: six texts without an id, one of them twice, three under one id, and a copy of one with an id."""
+    import corpus_pipeline
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(10)]
+    rows = [(None, t) for t in texts[:6]] + [(None, texts[0]), (3, texts[1])] + [(7, t) for t in texts[6:9]] + [(7, texts[8])]
+    kept = corpus_pipeline.near_duplicate_stage(None, make_docs(rows), "").collect()
+    want = [(None, t) for t in [texts[0], *texts[2:6]]] + [(3, texts[1])] + [(7, t) for t in texts[6:9]]
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted((str(i), t) for i, t in want)
