@@ -29,11 +29,33 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}")
 
+# Letters that often follow each letter in words of European languages; random keys have many other pairs.
+FOLLOWING = """a:bcdfghiklmnprstuvwyz b:abeilorsuy c:acehiklortuy d:adegiorsuy e:abcdefghiklmnpqrstuvwxyz f:aefilortu
+g:aeghilnorstu h:aeilmnortuy i:abcdefgklmnoprstvz j:aeou k:aeilnostuy l:abcdefiklmopstuvy m:abeimnopsuy
+n:acdefgiknostuvyz o:abcdefghiklmnoprstuvwxy p:aefhiloprstuy q:u r:abcdefgiklmnoprstuvwyz s:acehiklmnopqstuwy
+t:acehilmorstuwyz u:abcdefgilmnprstxyz v:aeioru w:aehinorsu x:aceipt y:aeilmnopst z:aeiotuwz"""
+WORD_PAIRS = frozenset(group[0] + x for group in FOLLOWING.split() for x in group[2:])
+
 SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("rank", T.IntegerType()),
                      T.StructField("end", T.LongType()), T.StructField("value_start", T.LongType()),
                      T.StructField("value", T.StringType())])
 
 
+def looks_random(run: str) -> bool:
+    """Whether an eighth or more of the neighbours in ``run`` are pairs that words and names seldom have.
+
+    These are a letter beside a digit and letters that rarely follow each other.  Random keys have about
+    half of their neighbours so, in hexadecimal, base 32, 36, 62 or 64 and at any length from 24 on.
+    """
+    odd = 0
+    for a, b in zip(run, run[1:]):
+        if a.isalpha() and b.isalpha():
+            odd += (a + b).lower() not in WORD_PAIRS and not (a.islower() and b.isupper())   # not a new word's start
+        else:
+            odd += a.isalnum() and b.isalnum() and a.isdigit() != b.isdigit()
+    return 8 * odd >= len(run) and len(set(run)) >= 8
+
+
 def candidates(text: str) -> list[tuple[int, int, int, int]]:
     """(start, rank of the kind, end, start of the value) of every candidate, in code points."""
     found = []
@@ -47,9 +69,7 @@ def candidates(text: str) -> list[tuple[int, int, int, int]]:
     if longest >= 24:
         # An unnamed run of letters and digits, as keys are, that no other kind has taken.
         for m in OPAQUE.finditer(text):
-            digits = sum(c.isdigit() for c in m[0])
-            if digits >= 6 and len(m[0]) - digits >= 4 and len(set(m[0])) >= 10 \
-                    and not any(s < m.end() and m.start() < e for s, _, e, _ in found):
+            if looks_random(m[0]) and not any(s < m.end() and m.start() < e for s, _, e, _ in found):
                 found.append((m.start(), 3, m.end(), m.start()))
     return sorted(found)
 

@@ -117,6 +117,19 @@ def test_secrets_and_their_owners(make_docs, odd_docs):
     assert secret_scan.find_secrets(make_docs([])).count() == 0
 
 
+def test_random_keys_are_candidates_at_every_length():
+    """Made-up keys, drawn at random, against long words, names and paths."""
+    rng = random.Random(5)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for letters in (lower + lower.upper() + digits, lower + digits, lower.upper() + "234567", digits + "abcdef"):
+        for n in (24, 28, 32, 40, 64):
+            keys = ["".join(rng.choices(letters, k=n)) for _ in range(500)]
+            assert sum(len(secret_scan.candidates(f"a {k} b")) == 1 for k in keys) >= 497
+    names = ["getElementsByClassNameAndTagName", "Rechtsschutzversicherungsgesellschaften", "-" * 40, "ACGT" * 10,
+             "articles/2019/12/05/some-long-title-of-an-article", "MAX_NUMBER_OF_RETRIES_PER_REQUEST"]
+    assert not any(secret_scan.candidates(f"a {name} b") for name in names)
+
+
 def test_piece_ids_are_those_of_the_library(odd_docs):
     from sentencepiece import SentencePieceProcessor
     library = SentencePieceProcessor(model_file=piece_encoding.default_model())
