@@ -44,6 +44,15 @@ def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
     return rows if share == 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
 
 
+def word_bytes(symbols: str = "") -> bytes:
+    """A table for ``bytes.translate`` that lower-cases A-Z and blanks out all ASCII but letters, digits and ``symbols``.
+
+    ``split()`` then gives the words of a UTF-8 text; letters beyond ASCII belong to words.
+    """
+    kept = {*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100), *symbols.encode()}
+    return bytes(b if b in kept else 0x20 for b in range(256)).lower()
+
+
 def byte_runs(texts: list[bytes], inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of many texts at once: the joined bytes, each word's start and end in them, and its text's index.
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import (exact_dedup, language_id, line_dedup, near_dedup, packing, piece_encoding, quality_rules,
-                          repeated_text, secret_scan, toxicity)
+from retentio.llm import (exact_dedup, language_id, lexical_search, line_dedup, minhash_dedup, near_dedup, packing,
+                          piece_encoding, quality_rules, repeated_text, resampling, secret_scan, toxicity)
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -94,3 +94,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *map(number, secret_scan.NAMED),
         F.sha2(listed(F.filter("findings", is_named)), 256).alias("base_sha256"),
         listed(F.filter("findings", lambda s: is_named(s) | ~s["copied"])).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn so that they resemble the ``benchmark`` texts."""
+    return resampling.resample(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each ``benchmark`` text best."""
+    return lexical_search.search(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word shingles."""
+    return minhash_dedup.similar_documents(read(spark, data_dir))
