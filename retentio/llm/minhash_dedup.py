@@ -246,8 +246,10 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similar: int = SI
                 break
             continue
         tested = pairs if tested is None else tested.unionByName(pairs)
-        links.append(staged(confirmed(pairs, texts, shingle, similar), "confirmed-links"))
-        roots = components(reduce(DataFrame.unionByName, links))
+        found = staged(confirmed(pairs, texts, shingle, similar), "confirmed-links")
+        if roots is None or not found.isEmpty():
+            links.append(found)
+            roots = components(reduce(DataFrame.unionByName, links))
     if roots is not None:
         contents = contents.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         names = contents.groupBy("root").agg(F.min("first_id").alias("component_id"))
