@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retentio.functions.portable import pickle_by_value
-from retentio.llm.common import staged
+from retentio.llm.common import by_size, staged
 from retentio.llm.near_dedup import components
 
 SHINGLE = 4
@@ -32,23 +33,50 @@ REGISTERS = 128               # a power of two
 BAND = 4                      # registers of 16 bits each: a band is one 64-bit number
 MANTISSA = 10                 # bits kept after the leading zeros
 BLOCK = 1024                  # members of a crowded band that a task compares with as many others
-TRIES = (1, 16, 256, BLOCK)   # partners that a text tries within a block, round by round
+TRIES = (1, 32, BLOCK)        # partners that a text tries within a block, round by round
 CELLS = 1 << 22               # registers compared at once
+CACHE_WORDS = 300_000         # words whose hashes a worker holds
+SLICE = 1 << 20               # bytes of text split into words at once
 SPREAD = 4096                 # parts into which the pairs of one text can be split
 
 
-def shingle_set(words: list[bytes], shingle: int = SHINGLE) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of all runs of ``shingle`` words; fewer words make one run."""
-    from xxhash import xxh64_intdigest
-    if not words:
-        return np.zeros(0, np.uint64)
-    word = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
-    length = min(shingle, len(word))
-    run = np.full(len(word) - length + 1, length, np.uint64)
+class WordHashes(dict):
+    """64-bit hashes of words, each computed once while it is held."""
+
+    def __missing__(self, word: bytes) -> int:
+        from xxhash import xxh64_intdigest
+        self[word] = xxh64_intdigest(word)
+        return self[word]
+
+
+def run_hashes(word: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every run of ``length`` consecutive words, from the words' hashes."""
+    out = np.full(len(word) - length + 1, length, np.uint64)
     for k in range(length):
-        run = (run ^ word[k: len(word) - length + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
-        run ^= run >> np.uint64(32)
-    return np.unique(run)
+        out ^= word[k: len(word) - length + 1 + k]
+        out *= np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out
+
+
+def shingle_sets(texts: list[list[bytes]], shingle: int, known: WordHashes) -> list[np.ndarray]:
+    """For each text, given as its words, the sorted distinct hashes of all runs of ``shingle`` words.
+
+    Fewer words make one run.
+    """
+    if len(known) > CACHE_WORDS:
+        known.clear()
+    word = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.uint64, sum(map(len, texts)))
+    runs = run_hashes(word, shingle) if len(word) >= shingle else word[:0]
+    out, at = [], 0
+    for n in map(len, texts):
+        found = np.sort(runs[at: at + n - shingle + 1]) if n >= shingle else \
+            run_hashes(word[at: at + n], n) if n else word[:0]
+        fresh = np.ones(len(found), bool)
+        np.not_equal(found[1:], found[:-1], out=fresh[1:])
+        out.append(found[fresh])
+        at += n
+    return out
 
 
 def fallbacks(m: int = REGISTERS) -> np.ndarray:
@@ -56,21 +84,24 @@ def fallbacks(m: int = REGISTERS) -> np.ndarray:
     return np.random.default_rng(42).permuted(np.tile(np.arange(m), (m, 1)), axis=1)
 
 
-def registers(hashes: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """HyperMinHash registers of a sorted, non-empty set; an empty bucket takes the register of another one."""
+def registers(sets: list[np.ndarray], order: np.ndarray) -> np.ndarray:
+    """HyperMinHash registers of sorted, non-empty sets, one row each.
+
+    An empty bucket takes the register of another one.
+    """
     m = len(order)
     bits = 64 - (m.bit_length() - 1)
     number = np.arange(m, dtype=np.uint64)
-    at = np.minimum(np.searchsorted(hashes, number << np.uint64(bits)), len(hashes) - 1)
-    lowest = hashes[at]
+    start = number << np.uint64(bits)
+    lowest = np.array([x[np.minimum(np.searchsorted(x, start), len(x) - 1)] for x in sets], np.uint64).reshape(-1, m)
     filled = (lowest >> np.uint64(bits)) == number
     rest = (lowest & np.uint64((1 << bits) - 1)) >> np.uint64(bits - 53)            # exact as a double
     fraction, exponent = np.frexp(rest.astype(float))
     mantissa = np.where(rest > 0, (2 * fraction - 1) * (1 << MANTISSA), 0).astype(np.int64)
     out = ((53 - exponent) << MANTISSA | mantissa).astype("<u2")
-    if not filled.all():
-        empty = np.flatnonzero(~filled)
-        out[empty] = out[order[empty, np.argmax(filled[order[empty]], axis=1)]]
+    for row in np.flatnonzero(~filled.all(axis=1)):
+        empty = np.flatnonzero(~filled[row])
+        out[row, empty] = out[row, order[empty, np.argmax(filled[row][order[empty]], axis=1)]]
     return out
 
 
@@ -89,18 +120,19 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
                            T.StructField("n_shingles", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])
 
     def run(batches):
-        order = fallbacks()
+        order, known = fallbacks(), WordHashes()
         for batch in batches:
-            joined, size, bands = [], [], []
-            for text in batch.column(2):
-                words = (text.as_py() or b"").lower().split()          # for bytes both touch ASCII only
-                hashes = shingle_set(words, shingle)
-                joined.append(b" ".join(words))
-                size.append(len(hashes))
-                bands.append(registers(hashes, order).view("<i8") if len(hashes) else None)
-            digest = [blake2b(x, digest_size=16).digest() for x in joined]
-            yield pa.record_batch([*batch.columns[:2], pa.array(joined, pa.binary()), pa.array(digest, pa.binary()),
-                                   pa.array(size, pa.int64()), pa.array(bands, pa.list_(pa.int64()))], names=schema.names)
+            texts = [t or b"" for t in batch.column(2).to_pylist()]
+            for first, end in by_size(texts, SLICE):
+                words = [t.lower().split() for t in texts[first:end]]          # for bytes both touch ASCII only
+                joined = [b" ".join(w) for w in words]
+                sets = shingle_sets(words, shingle, known)
+                some = iter(registers([x for x in sets if len(x)], order).view("<i8"))
+                yield pa.record_batch([
+                    *(c.slice(first, end - first) for c in batch.columns[:2]), pa.array(joined, pa.binary()),
+                    pa.array([blake2b(x, digest_size=16).digest() for x in joined], pa.binary()),
+                    pa.array([len(x) for x in sets], pa.int64()),
+                    pa.array([next(some) if len(x) else None for x in sets], pa.list_(pa.int64()))], names=schema.names)
 
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
                        F.col("text").cast("string").cast("binary").alias("text")).mapInArrow(run, schema)
@@ -207,14 +239,16 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, similar: int) ->
         .join(words.select(F.col("row").alias("a"), F.col("words").alias("a_words")), "a")
 
     def run(batches):
+        known = WordHashes()
         for batch in batches:
-            sets, linked = {}, []
-            for a, b, a_words, b_words in zip(*batch.columns):
-                x, y = (sets[k.as_py()] if k.as_py() in sets else
-                        sets.setdefault(k.as_py(), shingle_set(w.as_py().split(), shingle))
-                        for k, w in ((a, a_words), (b, b_words)))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * shared >= similar * (len(x) + len(y) - shared))
+            a, b = (c.to_pylist() for c in batch.columns[:2])
+            words = dict(zip(a, batch.column(2))) | dict(zip(b, batch.column(3)))
+            sets = dict(zip(words, shingle_sets([w.as_py().split() for w in words.values()], shingle, known)))
+            linked = []
+            for x, y in ((sets[i], sets[j]) for i, j in zip(a, b)):
+                both = np.sort(np.concatenate([x, y]), kind="stable")
+                shared = np.count_nonzero(both[1:] == both[:-1])
+                linked.append(100 * shared >= similar * (len(both) - shared))
             keep = pa.array(linked, pa.bool_())
             yield pa.record_batch([batch.column(0).filter(keep), batch.column(1).filter(keep)], names=["a", "b"])
 
@@ -237,16 +271,18 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similar: int = SI
         .select("node", F.posexplode("bands").alias("band", "value"))
     shared = banded.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = staged(banded.join(shared, ["band", "value"]), "band-members")
+    shared_texts = staged(texts.select("row", "words", "n_shingles", "bands").join(
+        members.select(F.col("node").alias("row")).distinct(), "row", "left_semi"), "texts-in-bands")
     links, tested, roots = [], None, None
     for tries in TRIES:
-        pairs = candidates(members, texts, roots, tries, similar)
+        pairs = candidates(members, shared_texts, roots, tries, similar)
         pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
         if pairs.isEmpty():
             if roots is None or tries == TRIES[-1]:
                 break
             continue
         tested = pairs if tested is None else tested.unionByName(pairs)
-        found = staged(confirmed(pairs, texts, shingle, similar), "confirmed-links")
+        found = staged(confirmed(pairs, shared_texts, shingle, similar), "confirmed-links")
         if roots is None or not found.isEmpty():
             links.append(found)
             roots = components(reduce(DataFrame.unionByName, links))

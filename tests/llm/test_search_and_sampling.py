@@ -155,6 +155,7 @@ def test_registers_estimate_the_similarity_of_large_and_small_sets():
         for _ in range(60):
             union = rng.integers(0, 2 ** 64, size, np.uint64)
             a, b = (np.sort(x) for x in (union[: size * 9 // 10], union[size // 10:]))
-            agree.append((minhash_dedup.registers(a, order) == minhash_dedup.registers(b, order)).mean())
+            first, second = minhash_dedup.registers([a, b], order)
+            agree.append((first == second).mean())
         assert abs(np.mean(agree) - 0.8) < 0.03
     assert minhash_dedup.accidents()[20] < 0.001
