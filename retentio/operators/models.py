@@ -85,6 +85,26 @@ def pipeline(classifier, numeric: Sequence[str], categorical: str = "code_module
     return Pipeline(stages=preprocessing(numeric, categorical).getStages() + [classifier])
 
 
+DEEPEST = 30                 # levels of a tree without a depth limit: as many as Spark allows
+ROWS_A_TASK = 50_000         # training rows per partition: small tables are not worth many tasks per tree level
+
+
+def trained(estimator, data: DataFrame):
+    """Fit ``estimator``; the model keeps no training summary.
+
+    A summary refers to the session, which cannot be sent to tasks once the session has observed a query.
+    """
+    model = estimator.fit(data)
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(data.sparkSession.sparkContext._jvm.scala.Option.empty())
+    return model
+
+
+def is_balanced(params: dict, balanced: bool = False) -> bool:
+    """Whether classes weigh inversely to their frequency: for all draws, or as one of the settings."""
+    return balanced or params.get("class_weight") == "balanced"
+
+
 def classifier(family: str, params: dict, label: str, seed: int = 42, weight: str | None = None):
     if family == "logistic_regression":
         lr = LogisticRegression(labelCol=label, featuresCol="features", regParam=params["regParam"],
@@ -93,10 +113,11 @@ def classifier(family: str, params: dict, label: str, seed: int = 42, weight: st
             lr.setWeightCol(weight)
         return lr
     if family == "random_forest":
-        return RandomForestClassifier(labelCol=label, featuresCol="features", seed=seed,
-                                      numTrees=params["numTrees"], maxDepth=params["maxDepth"],
-                                      minInstancesPerNode=params["minInstancesPerNode"],
-                                      featureSubsetStrategy=str(params["featureSubsetStrategy"]))
+        forest = RandomForestClassifier(labelCol=label, featuresCol="features", seed=seed, maxMemoryInMB=1024,
+                                        numTrees=params["numTrees"], maxDepth=params["maxDepth"],
+                                        minInstancesPerNode=params["minInstancesPerNode"],
+                                        featureSubsetStrategy=str(params["featureSubsetStrategy"]))
+        return forest.setWeightCol(weight) if weight else forest
     if family == "boosted_trees":
         return GBTClassifier(labelCol=label, featuresCol="features", seed=seed, maxIter=params["maxIter"],
                              maxDepth=params["maxDepth"], stepSize=params["stepSize"],
@@ -106,19 +127,22 @@ def classifier(family: str, params: dict, label: str, seed: int = 42, weight: st
 
 
 def sample_params(family: str, draws: int, seed: int, n_train: int) -> list[dict]:
-    """Random-search draws (seeded): C log-uniform in 1e-3..10 for the logistic model; trees,
-    depth, leaf size and feature share for forests; trees, depth, rate, row and column sampling
-    for boosted trees."""
+    """Random-search draws (seeded): C log-uniform in 1e-3..10 for the logistic model; trees, depth, leaf size and
+    feature share for forests; trees, depth, rate, row and column sampling for boosted trees.  Logistic models and
+    forests also draw their class weights; each of the two occurs in half of the draws."""
     rng = np.random.default_rng(seed)
+    weights = rng.permutation(["none", "balanced"] * (draws // 2 + 1))[:draws].tolist()
+    if draws > 1 and len(set(weights)) == 1:
+        weights[0] = "none" if weights[0] == "balanced" else "balanced"
     out = []
-    for _ in range(draws):
+    for class_weight in weights:
         if family == "logistic_regression":
             c = float(10 ** rng.uniform(-3, 1))
-            out.append({"C": c, "regParam": 1.0 / (c * max(n_train, 1))})
+            out.append({"C": c, "regParam": 1.0 / (c * max(n_train, 1)), "class_weight": class_weight})
         elif family == "random_forest":
-            out.append({"numTrees": int(rng.integers(200, 401)), "maxDepth": int(rng.integers(6, 21)),
-                        "minInstancesPerNode": int(rng.integers(1, 21)),
-                        "featureSubsetStrategy": str(round(float(rng.uniform(0.3, 1.0)), 2))})
+            out.append({"numTrees": int(rng.choice([200, 400])), "maxDepth": int(rng.choice([6, 10, 14, DEEPEST])),
+                        "minInstancesPerNode": int(rng.choice([5, 20, 50])),
+                        "featureSubsetStrategy": str(rng.choice(["sqrt", "0.5"])), "class_weight": class_weight})
         else:
             out.append({"maxIter": int(rng.integers(10, 41)), "maxDepth": int(rng.integers(2, 5)),
                         "stepSize": round(float(10 ** rng.uniform(-1.5, -0.5)), 4),
@@ -141,9 +165,10 @@ def balanced_weight(df: DataFrame, label: str, out: str = "w") -> DataFrame:
 def fit(df: DataFrame, family: str, params: dict, label: str, numeric: Sequence[str], seed: int = 42,
         balanced: bool = False) -> PipelineModel:
     """Fit preprocessing and classifier on ``df``; one PipelineModel that saves and loads."""
+    balanced = is_balanced(params, balanced)
     data = balanced_weight(df, label) if balanced else df
     prep = preprocessing(numeric).fit(data)
-    clf = classifier(family, params, label, seed, "w" if balanced else None).fit(prep.transform(data))
+    clf = trained(classifier(family, params, label, seed, "w" if balanced else None), prep.transform(data))
     return PipelineModel(stages=prep.stages + [clf])
 
 
@@ -156,32 +181,31 @@ def grouped_search(data: DataFrame, family: str, draws: list[dict], label: str,
     persisted; all draws of the fold then fit concurrently on it.
     """
     spark = data.sparkSession
+    weighted = any(is_balanced(p, balanced) for p in draws)
+    parts = max(1, -(-data.count() // ROWS_A_TASK))
     prepared = {}
     for k in folds:
         train = data.where(F.col(fold_col) != k)
-        if balanced:
+        if weighted:
             train = balanced_weight(train, label)
         prep = preprocessing(numeric).fit(train)
-        cols = [label, "features"] + (["w"] if balanced else [])
-        tr = prep.transform(train).select(*cols).persist()
-        va = prep.transform(data.where(F.col(fold_col) == k)).select(label, "features").persist()
+        cols = [label, "features"] + (["w"] if weighted else [])
+        tr = prep.transform(train).select(*cols).coalesce(parts).persist()
+        va = prep.transform(data.where(F.col(fold_col) == k)).select(label, "features").coalesce(parts).persist()
         prepared[k] = (tr, va)
-    jobs = [(k, i, p) for k in folds for i, p in enumerate(draws)]
+    path = scratch_dir(spark, "fold-predictions")
 
     def run(job):
+        # Each model's predictions are written once: a single plan over all models would be evaluated
+        # anew for every metric, and is too large to ship once it holds dozens of forests.
         k, i, p = job
-        model = classifier(family, p, label, seed, "w" if balanced else None).fit(prepared[k][0])
-        return k, i, model
+        train, held_out = prepared[k]
+        model = trained(classifier(family, p, label, seed, "w" if is_balanced(p, balanced) else None), train)
+        positive_score(model.transform(held_out)).select(label, "score").write.parquet(f"{path}/draw={i}/k={k}")
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            fitted = list(pool.map(run, jobs))
-        # Each model's predictions are written once: a single plan over all models would be evaluated
-        # anew for every metric, and is too large to ship once it holds dozens of forests.
-        path = scratch_dir(spark, "fold-predictions")
-        for k, i, model in fitted:
-            positive_score(model.transform(prepared[k][1])).select(
-                F.lit(i).alias("draw"), F.lit(k).alias("k"), label, "score").write.mode("append").parquet(path)
+            list(pool.map(run, [(k, i, p) for k in folds for i, p in enumerate(draws)]))
         preds = spark.read.parquet(path)
         aps = ev.average_precision(preds, "score", label, ["draw", "k"])
         aucs = ev.auc(preds, "score", label, ["draw", "k"]).select("draw", "k", "auc")

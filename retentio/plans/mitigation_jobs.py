@@ -106,8 +106,8 @@ def reweighted_classifier(data: DataFrame, rounds: int = 30, eta: float = 5.0, t
             w = F.when(F.col("y") == 1, F.create_map(*[x for g, v in weights.items()
                                                        for x in (F.lit(g), F.lit(v))])[F.col(GROUP)]) \
                 .otherwise(F.lit(1.0))
-            model = md.classifier("logistic_regression", {"regParam": 0.01}, "y", weight="w") \
-                .fit(prepared.withColumn("w", w))
+            model = md.trained(md.classifier("logistic_regression", {"regParam": 0.01}, "y", weight="w"),
+                               prepared.withColumn("w", w))
             s = md.positive_score(model.transform(prepared)).select(*KEYS, F.col("score").alias("_s"))
             acc = acc.join(s, KEYS).select(*KEYS, GROUP, "y", (F.col("total") + F.col("_s")).alias("total")) \
                 .checkpoint()

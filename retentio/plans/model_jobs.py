@@ -45,18 +45,17 @@ def _search(spark: SparkSession, data_dir: str, family: str, out_dir: str | None
     data = model_table(spark, data_dir, out_dir)
     train = data.where(F.col("fold").isin(*TRAIN_FOLDS))
     draws = md.sample_params(family, md.DRAWS[family], seed, train.count())
-    result = md.grouped_search(train, family, draws, LABEL, NUMERIC, "fold", TRAIN_FOLDS, seed,
-                               balanced=(family == "logistic_regression"))
+    result = md.grouped_search(train, family, draws, LABEL, NUMERIC, "fold", TRAIN_FOLDS, seed)
     return materialise(result, f"{out_dir or scratch_dir(spark, 'search')}/{family}")
 
 
 def logistic_regression_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Twelve balanced logistic regressions, C log-uniform in 1e-3..10, on grouped folds."""
+    """Twelve logistic regressions over C (log-uniform in 1e-3..10) and class weight, on grouped folds."""
     return _search(spark, data_dir, "logistic_regression", out_dir)
 
 
 def random_forest_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Twelve random forests over trees, depth, leaf size and feature share, on grouped folds."""
+    """Twelve random forests over trees, depth, leaf size, feature share and class weight, on grouped folds."""
     return _search(spark, data_dir, "random_forest", out_dir)
 
 
@@ -105,8 +104,7 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
 
     def search(family: str) -> DataFrame:
         draws = md.sample_params(family, md.DRAWS[family], 42, n_train)
-        return md.grouped_search(train, family, draws, LABEL, NUMERIC, "fold", TRAIN_FOLDS,
-                                 balanced=(family == "logistic_regression"))
+        return md.grouped_search(train, family, draws, LABEL, NUMERIC, "fold", TRAIN_FOLDS)
 
     # The three searches are independent; running them side by side keeps the cluster busy
     # while each one waits on its many small fitting jobs.
@@ -117,9 +115,8 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
         results = results.unionByName(r)
     best = results.orderBy(F.col("ap_mean").desc(), F.col("family"), F.col("draw")).first()
     params = json.loads(best["params"])
-    balanced = best["family"] == "logistic_regression"
-    model = md.fit(train, best["family"], params, LABEL, NUMERIC, 42, balanced)
-    oof = md.out_of_fold(train, best["family"], params, LABEL, NUMERIC, KEYS, "fold", TRAIN_FOLDS, balanced=balanced)
+    model = md.fit(train, best["family"], params, LABEL, NUMERIC, 42)
+    oof = md.out_of_fold(train, best["family"], params, LABEL, NUMERIC, KEYS, "fold", TRAIN_FOLDS)
     threshold = ev.threshold_value(oof, "oof_score", CAPACITY)
     test = _score(model, data.where(F.col("fold") == 0))
     metrics = _metrics(test, LABEL, threshold).withColumn("threshold", threshold).first()
