@@ -13,6 +13,7 @@ Only the last sequence of a block can hold padding.
 from __future__ import annotations
 
 import os
+from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from retentio.llm.common import process_cache, staged
 
 WINDOW = 1024
 BLOCK_TOKENS = 1 << 22        # tokens a task holds at once; bounds its memory
-CACHE_WORDS = 150_000         # entries of a worker's word cache before it starts afresh
+CACHE_WORDS = 600_000         # entries of each of a worker's two caches before it starts afresh
 # The split rule of byte-level BPE vocabularies of this family.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -34,12 +35,37 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class Unsplit(Exception):
+    """A text whose white space keeps it from being cut at single spaces."""
+
+
+class Known(dict):
+    """Token ids by piece of text, worked out when a piece is first asked for.
+
+    Pieces not asked for again are forgotten: once half of ``limit`` is held, a new half begins and takes over
+    what is still in use.
+    """
+
+    def __init__(self, ids_of, limit: int = CACHE_WORDS):
+        super().__init__()
+        self.ids_of, self.limit, self.older = ids_of, limit, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.older.get(piece) or self.ids_of(piece)
+        return ids
+
+    def forget(self) -> None:
+        if 2 * len(self) > self.limit:
+            self.older = dict(self)
+            self.clear()
+
+
 class WordTokenizer:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
     Such a vocabulary never merges across the words of its split rule, and a space followed by a
     visible character always begins one.  A text is therefore cut at its spaces, and only pieces not
-    seen before reach the tokenizer.  Texts with runs of white space or with special tokens in them
+    seen before are looked at: their words, if known, need no tokenizer either.  Texts with runs of white space or with special tokens in them
     are encoded whole.
     """
 
@@ -55,17 +81,24 @@ class WordTokenizer:
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in set(visible)]
         self.byte_names = {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
-        self.words: dict[str, bytes] = {}
+        self.words, self.pieces = Known(self._word), Known(self._piece)
 
     def _word(self, word: str) -> bytes:
-        named = word.encode().decode("latin-1").translate(self.byte_names)
-        return np.array([t.id for t in self.model.tokenize(named)], "<u4").tobytes()
+        if word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+            named = self.byte_names[32] + word[1:] if word[0] == " " else word
+        else:
+            named = word.encode().decode("latin-1").translate(self.byte_names)
+        ids = [t.id for t in self.model.tokenize(named)]
+        return pack_numbers(f"<{len(ids)}I", *ids)
 
     def _piece(self, piece: str) -> bytes:
-        """Ids of one space-led piece of text."""
-        if piece[1:].isalpha():
-            return self._word(piece)
-        return b"".join(self._word(w) for w in self.split(piece))
+        """Ids of a piece of text that follows a space."""
+        if not piece or piece[0].isspace():
+            raise Unsplit
+        if piece.isalpha():
+            return self._word(" " + piece)
+        led, *rest = self.split(" " + piece)
+        return (self.pieces[led[1:]] if rest else self._word(led)) + b"".join(map(self.words.__getitem__, rest))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
@@ -73,18 +106,14 @@ class WordTokenizer:
             return b""
         if any(s in text for s in self.special):
             return self.whole(text)
+        for known in (self.words, self.pieces):
+            known.forget()
         first, *rest = text.split(" ")
-        words, out = self.words, []
-        if len(words) > CACHE_WORDS:
-            words.clear()
-        for piece in rest:
-            ids = words.get(piece)
-            if ids is None:
-                if not piece or piece[0].isspace():
-                    return self.whole(text)
-                ids = words[piece] = self._piece(" " + piece)
-            out.append(ids)
-        return b"".join([self._word(w) for w in self.split(first)] + out)
+        try:
+            found = b"".join(map(self.pieces.__getitem__, rest))
+        except Unsplit:
+            return self.whole(text)
+        return b"".join(map(self.words.__getitem__, self.split(first))) + found
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
