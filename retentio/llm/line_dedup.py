@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,7 +98,8 @@ def common_lines(earlier: list, later: list, evidence: set) -> list[int]:
 
 
 def overlaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """For each document with lines to delete: ``doc_id``, ``text_key`` and ``repeated``, their places."""
+    """For each document with lines to delete: ``doc_id``, ``text_key`` and ``repeated``, a byte
+    per line up to the last of them, 1 for those to delete."""
     text = F.col("text").cast("string")
     split = F.transform(F.split(text, "\n"), lambda x: F.trim(x))
     lines = staged(docs.where("doc_id is not null and text is not null").select(
@@ -120,11 +122,21 @@ def overlaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             yield pa.record_batch([*batch.columns[:2], pa.array(rows, pa.list_(pa.int32()))],
                                   names=["doc_id", "text_key", "repeated"])
 
+    def marked(batches):
+        for batch in batches:
+            marks = []
+            for places in batch.column(2).to_pylist():
+                mark = bytearray(max(map(max, places)) + 1)
+                for place in chain.from_iterable(places):
+                    mark[place] = 1
+                marks.append(bytes(mark))
+            yield pa.record_batch([*batch.columns[:2], pa.array(marks, pa.binary())], names=["doc_id", "text_key", "repeated"])
+
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return both.select("doc_id", "text_key", "earlier", "lines", "evidence") \
-        .mapInArrow(align, f"doc_id {id_type}, text_key long, repeated array<int>") \
-        .groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("repeated")) \
-        .where(F.size("repeated") > 0)
+        .mapInArrow(align, f"doc_id {id_type}, text_key long, repeated array<int>").where(F.size("repeated") > 0) \
+        .groupBy("doc_id", "text_key").agg(F.collect_list("repeated").alias("repeated")) \
+        .mapInArrow(marked, f"doc_id {id_type}, text_key long, repeated binary")
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -136,13 +148,13 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     """
     found = staged(overlaps(docs, min_chars).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
                                                     F.col("repeated").alias("_repeated")), "repeated-lines")
-    text = F.col("text").cast("string")
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_repeated", i)), "\n")
     found = found.hint("merge")                   # it grows with the corpus, so it is never broadcast
+    text, marks = docs["text"].cast("string"), found["_repeated"]
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: F.substring(marks, i + 1, F.lit(1)) != F.lit(b"\1")), "\n")
     return docs.join(found, (docs["doc_id"] == found["_id"]) & (F.xxhash64(text) == found["_key"]), "left") \
-        .withColumn("_left", F.when(F.col("_repeated").isNotNull(), left)) \
-        .where(F.col("_left").isNull() | F.col("_left").rlike(r"\S")) \
-        .select(*[F.coalesce("_left", docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns])
+        .select(F.when(marks.isNotNull(), left).alias("left"), F.struct(*[docs[c] for c in docs.columns]).alias("row")) \
+        .where(F.col("left").isNull() | F.col("left").rlike(r"\S")) \
+        .select(*[F.coalesce("left", "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 pickle_by_value(__name__)

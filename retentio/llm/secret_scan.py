@@ -133,15 +133,17 @@ def mask_secrets(docs: DataFrame, owner: str = "source", copied_owners: int = CO
         .groupBy("doc_id", "text_key").agg(F.first("findings").alias("findings"))
     live = staged(live.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "findings"), "live-secrets")
     live = live.withColumnRenamed("findings", "_live")
-    text = F.col("text").cast("string")
-    # Pieces of text before each value, skipping values that begin inside an earlier one.
+    text = docs["text"].cast("string")
+    # Pieces of text before each value; a value that begins inside an earlier one goes with it, to its own end.
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-    cut = F.aggregate("_live", start, lambda acc, s: F.when(s["value_start"] < acc["at"], acc).otherwise(F.struct(
+    cut = F.aggregate(live["_live"], start, lambda acc, s: F.when(
+        s["value_start"] < acc["at"],
+        F.struct(acc["done"].alias("done"), F.greatest(acc["at"], s["end"]).alias("at"))).otherwise(F.struct(
         F.concat(acc["done"], F.substring(text, (acc["at"] + 1).cast("int"), (s["value_start"] - acc["at"]).cast("int")),
                  F.lit(MASK)).alias("done"), s["end"].alias("at"))),
         lambda acc: F.concat(acc["done"], F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))))
     joined = docs.join(live, docs["doc_id"].eqNullSafe(live["_id"]) & (F.xxhash64(text) == live["_key"]), "left")
-    return joined.select(*[F.when(F.col("_live").isNull(), docs[c]).otherwise(cut).alias(c) if c == "text" else docs[c]
+    return joined.select(*[F.when(live["_live"].isNull(), docs[c]).otherwise(cut).alias(c) if c == "text" else docs[c]
                            for c in docs.columns])
 
 

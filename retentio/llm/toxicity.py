@@ -1,6 +1,6 @@
 """Toxicity of texts by a factorisation machine over hashed terms.
 
-Terms are words and their beginnings, so inflected and compounded insults share a term.  A linear
+Terms are whole words and their beginnings, so inflected and compounded insults share a term.  A linear
 model adds up terms one by one; the factorisation machine also learns what pairs of terms mean
 together, such as an insult beside the name of a group.  The terms that tell the labels apart best are
 chosen by counts made in Spark, and the machine is Spark's own, trained on a bounded sample.
@@ -23,7 +23,7 @@ from retentio.llm.common import bounded_sample, by_size, byte_runs, staged
 
 BUCKETS = 1 << 22
 PREFIXES = (3, 4, 5, 6, 7)        # bytes of a word's beginning that make a term
-WHOLE = 12                     # bytes of a word that tell it apart
+ODD = np.uint64(0x9E3779B97F4A7C15)          # base of the word hash
 TERMS = 2048                   # terms the machine works with
 MIN_DOCUMENTS = 5              # labelled documents in which a term must occur
 MIN_GAIN = 15.0                # chi-square from which on a term's link to the labels is no accident
@@ -34,23 +34,33 @@ SLICE = 1 << 20
 
 
 def text_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hashed term) of every word and word beginning, with repeats."""
+    """(text, hashed term) of every word and word beginning, with repeats.
+
+    Scripts without spaces, as Chinese, Japanese or Thai, give pairs of neighbouring characters as well.
+    """
     inside = np.zeros(256, bool)
     inside[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
     joined, start, end, text = byte_runs([t.lower() for t in texts], inside)
-    length = end - start
-    hashed = np.full(len(start), 0x9E3779B97F4A7C15, np.uint64)
-    found_text, found = [], []
-    for k in range(WHOLE):
-        more = length > k
-        byte = joined[np.minimum(start + k, len(joined) - 1)].astype(np.uint64)
-        hashed = np.where(more, (hashed ^ (byte + np.uint64(1))) * np.uint64(0x100000001B3), hashed)
-        if k + 1 in PREFIXES:
-            found_text.append(text[more])
-            found.append((hashed ^ (hashed >> np.uint64(29)))[more])
-    whole = hashed * np.uint64(31) + np.minimum(length, 255).astype(np.uint64)
-    found_text.append(text)
-    found.append(whole ^ (whole >> np.uint64(29)))
+    # Running sums of byte x base^place give the hash of any stretch, however long, in one step.
+    power = np.cumprod(np.full(len(joined), ODD))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * power)])
+    shift = np.cumprod(np.full(len(joined), np.uint64(pow(int(ODD), -1, 1 << 64))))
+
+    def hashed(first: np.ndarray, last: np.ndarray, kind: int) -> np.ndarray:
+        value = ((sums[last] - sums[first]) * shift[first] + np.uint64(kind)) * np.uint64(0xD6E8FEB86659FD93)
+        return value ^ (value >> np.uint64(32))
+
+    found_text, found = [text], [hashed(start, end, 0)]
+    for k in PREFIXES:
+        more = end - start >= k
+        found_text.append(text[more])
+        found.append(hashed(start[more], start[more] + k, k))
+    after = np.concatenate([joined[1:], np.zeros(1, np.uint8)])
+    unspaced = ((joined >= 0xE3) & (joined <= 0xED)) | ((joined == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
+    pair = np.flatnonzero(unspaced[:-3] & unspaced[3:])                  # two characters of three bytes each
+    if len(pair):
+        found_text.append(text[np.searchsorted(start, pair, "right") - 1])
+        found.append(hashed(pair, pair + 6, 1))
     return np.concatenate(found_text), (np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int64)
 
 
