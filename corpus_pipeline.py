@@ -6,6 +6,8 @@ columns of ``documents``.  ``run`` applies them in order, storing what each stag
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,11 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows are told apart by a number of their own, so those without an id, or with the same one, are
     judged by their texts like all others.
     """
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_key"), "_row")
-    stays = near_duplicates(rows.select(key.alias("doc_id"), "text")).where("doc_id = component_id").select("doc_id._row")
-    return rows.join(stays, "_row", "left_semi").select(docs.columns)
+    row = next(name for k in count() if (name := f"row_{k}") not in docs.columns)          # a name the table doesn't have
+    rows = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_key"), row)
+    stays = near_duplicates(rows.select(key.alias("doc_id"), "text")).where("doc_id = component_id").select(f"doc_id.{row}")
+    return rows.join(stays, row, "left_semi").select(docs.columns)
 
 
 def secret_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
