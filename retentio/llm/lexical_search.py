@@ -30,7 +30,8 @@ TOP = 10
 LENGTH_SHARE = 75             # percent of the normaliser that grows with a document's length
 SATURATION = 8                # thousandths of a term count that one point of the normaliser is worth
 BLOCK_CHARS = 50_000_000      # characters of queries that are answered together
-STRATUM_ROWS = 4096           # larger strata are cut into parts of about this size
+STRATUM_ROWS = 512            # larger strata are cut into parts of about this size
+SCORED_ROWS = 4096            # documents of small strata that are scored together
 CELLS = 1 << 21               # scores a worker holds at once
 SLICE = 1 << 20               # bytes of a text split into words at once
 
@@ -151,15 +152,16 @@ def best_of(queries: Queries, asked: np.ndarray, first: np.ndarray, term: np.nda
     return asked[query[kept]], at[kept], value[kept]
 
 
-def visit(index: DataFrame, terms: list[list[int]], weight: np.ndarray, top: int) -> DataFrame:
-    """Candidates (``query``, ``doc_id``, ``score``) for the ``top`` documents of each query."""
-    shared = index.sparkSession.sparkContext.broadcast((terms, weight))                      # of one query block
-    schema = T.StructType([T.StructField("query", T.IntegerType()),
+def visit(index: DataFrame, rows: list[int], terms: list[list[int]], weight: np.ndarray, top: int) -> DataFrame:
+    """Candidates (``row``, ``doc_id``, ``score``) for the ``top`` documents of each query, told apart by ``rows``."""
+    shared = index.sparkSession.sparkContext.broadcast((np.array(rows, np.int64), terms, weight))                      # of one query block
+    schema = T.StructType([T.StructField("row", T.LongType()),
                            T.StructField("doc_id", index.schema["ids"].dataType.elementType),
                            T.StructField("score", T.LongType())])
 
     def run(batches):
-        queries = Queries(*shared.value)
+        row, *block = shared.value
+        queries = Queries(*block)
         best = np.zeros((queries.n, top), np.int64)                      # the best scores of each query so far, ascending
         for batch in batches:
             strata = []
@@ -174,7 +176,7 @@ def visit(index: DataFrame, terms: list[list[int]], weight: np.ndarray, top: int
             strata.sort(key=lambda s: -int(s[0].max(initial=0)))
             sizes = np.cumsum([len(s[1]) for s in strata])
             while strata:                                                # small strata are scored together
-                n = max(1, int(np.searchsorted(sizes, STRATUM_ROWS, "right")))
+                n = max(1, int(np.searchsorted(sizes, SCORED_ROWS, "right")))
                 now, strata, sizes = strata[:n], strata[n:], sizes[n:] - sizes[n - 1]
                 bound = np.max([s[0] for s in now], axis=0)
                 asked = np.flatnonzero((bound > 0) & (bound >= best[:, 0]))
@@ -195,7 +197,7 @@ def visit(index: DataFrame, terms: list[list[int]], weight: np.ndarray, top: int
                     fresh[query, top + column] = score
                     best = np.sort(fresh, axis=1)[:, top:]
                     good = score >= best[query, 0]
-                    yield pa.record_batch([pa.array(query[good], pa.int32()), ids.take(pa.array(by_id[at[good]])),
+                    yield pa.record_batch([pa.array(row[query[good]]), ids.take(pa.array(by_id[at[good]])),
                                            pa.array(score[good])], names=schema.names)
 
     return index.mapInArrow(run, schema)
@@ -225,9 +227,9 @@ def search(docs: DataFrame, items: DataFrame, top: int = TOP, length_share: int
         for term, df in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():   # of a block
             weight[term] = floor(1000 * log((2 * n_docs + 2) / (2 * df + 1)))
         place = {t: k for k, t in enumerate(terms)}
-        best = visit(build_index(counted, n_docs, n_terms, length_share), [[place[w] for w in ws] for ws in words], weight, top)
-        numbers = docs.sparkSession.createDataFrame([(k, r["row"]) for k, r in enumerate(rows)], "query int, row long")
-        best = staged(best.join(F.broadcast(numbers), "query").drop("query"), "search-candidates")
+        index = build_index(counted, n_docs, n_terms, length_share)
+        best = staged(visit(index, [r["row"] for r in rows], [[place[w] for w in ws] for ws in words], weight, top),
+                      "search-candidates")
         found = best if found is None else found.unionByName(best)
     order = Window.partitionBy("row").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top) \
