@@ -12,10 +12,11 @@ import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCols
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio.operators import evaluation as ev
+from retentio.operators.histogram_trees import HistogramTrees, held_out_scores
 from retentio.operators.preprocess import numeric_statistics
 from retentio.session import scratch_dir
 
@@ -85,7 +87,7 @@ def pipeline(classifier, numeric: Sequence[str], categorical: str = "code_module
     return Pipeline(stages=preprocessing(numeric, categorical).getStages() + [classifier])
 
 
-DEEPEST = 30                 # levels of a tree without a depth limit: as many as Spark allows
+DEEPEST = 30                 # levels of a tree without a depth limit: as many as Spark's own forests allow
 ROWS_A_TASK = 50_000         # training rows per partition: small tables are not worth many tasks per tree level
 
 
@@ -112,23 +114,14 @@ def classifier(family: str, params: dict, label: str, seed: int = 42, weight: st
         if weight:
             lr.setWeightCol(weight)
         return lr
-    if family == "random_forest":
-        forest = RandomForestClassifier(labelCol=label, featuresCol="features", seed=seed, maxMemoryInMB=1024,
-                                        numTrees=params["numTrees"], maxDepth=params["maxDepth"],
-                                        minInstancesPerNode=params["minInstancesPerNode"],
-                                        featureSubsetStrategy=str(params["featureSubsetStrategy"]))
-        return forest.setWeightCol(weight) if weight else forest
-    if family == "boosted_trees":
-        return GBTClassifier(labelCol=label, featuresCol="features", seed=seed, maxIter=params["maxIter"],
-                             maxDepth=params["maxDepth"], stepSize=params["stepSize"],
-                             subsamplingRate=params["subsamplingRate"],
-                             featureSubsetStrategy=str(params["featureSubsetStrategy"]))
+    if family in ("random_forest", "boosted_trees"):
+        return HistogramTrees(family, params, label, seed, weight)
     raise ValueError(family)
 
 
 def sample_params(family: str, draws: int, seed: int, n_train: int) -> list[dict]:
     """Random-search draws (seeded): C log-uniform in 1e-3..10 for the logistic model; trees, depth, leaf size and
-    feature share for forests; trees, depth, rate, row and column sampling for boosted trees.  Logistic models and
+    feature share for forests; trees, depth, rate, row and column sampling, child weight and L2 for boosted trees.  Logistic models and
     forests also draw their class weights; each of the two occurs in half of the draws."""
     rng = np.random.default_rng(seed)
     weights = rng.permutation(["none", "balanced"] * (draws // 2 + 1))[:draws].tolist()
@@ -144,10 +137,11 @@ def sample_params(family: str, draws: int, seed: int, n_train: int) -> list[dict
                         "minInstancesPerNode": int(rng.choice([5, 20, 50])),
                         "featureSubsetStrategy": str(rng.choice(["sqrt", "0.5"])), "class_weight": class_weight})
         else:
-            out.append({"maxIter": int(rng.integers(10, 41)), "maxDepth": int(rng.integers(2, 5)),
-                        "stepSize": round(float(10 ** rng.uniform(-1.5, -0.5)), 4),
-                        "subsamplingRate": round(float(rng.uniform(0.6, 1.0)), 2),
-                        "featureSubsetStrategy": str(round(float(rng.uniform(0.5, 1.0)), 2))})
+            out.append({"numTrees": int(rng.choice([200, 400, 700])), "maxDepth": int(rng.integers(3, 7)),
+                        "stepSize": float(rng.choice([0.03, 0.05, 0.1])),
+                        "subsamplingRate": float(rng.choice([0.7, 0.85, 1.0])),
+                        "featureShare": float(rng.choice([0.6, 0.8, 1.0])),
+                        "minChildWeight": int(rng.choice([1, 5, 10])), "l2": int(rng.choice([1, 5]))})
     return out
 
 
@@ -178,13 +172,17 @@ def grouped_search(data: DataFrame, family: str, draws: list[dict], label: str,
     """Cross-validated AP and AUC (mean and population sd over folds) for every draw.
 
     Preprocessing is fitted once per fold on that fold's training rows and its output
-    persisted; all draws of the fold then fit concurrently on it.
+    persisted; all draws of the fold then fit concurrently on it.  Tree models on tables that fit into
+    one task are all fitted in a single job, one task per draw and fold.
     """
     spark = data.sparkSession
     weighted = any(is_balanced(p, balanced) for p in draws)
-    parts = max(1, -(-data.count() // ROWS_A_TASK))
+    rows = data.count()
+    parts = max(1, -(-rows // ROWS_A_TASK))
+    path = scratch_dir(spark, "fold-predictions")
     prepared = {}
-    for k in folds:
+
+    def prepare(k):
         train = data.where(F.col(fold_col) != k)
         if weighted:
             train = balanced_weight(train, label)
@@ -193,7 +191,19 @@ def grouped_search(data: DataFrame, family: str, draws: list[dict], label: str,
         tr = prep.transform(train).select(*cols).coalesce(parts).persist()
         va = prep.transform(data.where(F.col(fold_col) == k)).select(label, "features").coalesce(parts).persist()
         prepared[k] = (tr, va)
-    path = scratch_dir(spark, "fold-predictions")
+
+    def in_one_job() -> None:
+        def fold(k):
+            held_out = F.col(fold_col) == k
+            train = balanced_weight(data.where(~held_out), label)
+            both = train.unionByName(data.where(held_out).withColumn("w", F.lit(0.0)))
+            return preprocessing(numeric).fit(train).transform(both).select(
+                F.lit(k).alias("k"), held_out.alias("held_out"), "w", label, "features")
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            every = reduce(DataFrame.unionByName, pool.map(fold, folds))
+        used = [p | {"class_weight": "balanced"} if balanced else p for p in draws]
+        held_out_scores(every, family, used, label, seed).write.parquet(path)
 
     def run(job):
         # Each model's predictions are written once: a single plan over all models would be evaluated
@@ -204,8 +214,12 @@ def grouped_search(data: DataFrame, family: str, draws: list[dict], label: str,
         positive_score(model.transform(held_out)).select(label, "score").write.parquet(f"{path}/draw={i}/k={k}")
 
     try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            list(pool.map(run, [(k, i, p) for k in folds for i, p in enumerate(draws)]))
+        if family != "logistic_regression" and rows <= ROWS_A_TASK:
+            in_one_job()
+        else:
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                list(pool.map(prepare, folds))
+                list(pool.map(run, [(k, i, p) for k in folds for i, p in enumerate(draws)]))
         preds = spark.read.parquet(path)
         aps = ev.average_precision(preds, "score", label, ["draw", "k"])
         aucs = ev.auc(preds, "score", label, ["draw", "k"]).select("draw", "k", "auc")

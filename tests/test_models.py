@@ -25,8 +25,8 @@ def planted(spark):
 
 
 def test_tree_contributions_sum_to_log_odds(spark, planted):
-    model = md.fit(planted, "boosted_trees", {"maxIter": 15, "maxDepth": 3, "stepSize": 0.2,
-                                              "subsamplingRate": 1.0, "featureSubsetStrategy": "all"},
+    model = md.fit(planted, "boosted_trees", {"numTrees": 15, "maxDepth": 3, "stepSize": 0.2, "l2": 1,
+                                              "subsamplingRate": 1.0, "featureShare": 1.0, "minChildWeight": 1},
                    "y", ["a", "b"])
     out = model.transform(planted)
     contribs = ct.ensemble_contributions(out, model.stages[-1], ["id"])
