@@ -13,7 +13,6 @@ that could be similar have been compared.  Crowded bands are cut into blocks for
 
 from __future__ import annotations
 
-from functools import reduce
 from hashlib import blake2b
 from itertools import chain
 
@@ -273,7 +272,7 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similar: int = SI
     members = staged(banded.join(shared, ["band", "value"]), "band-members")
     shared_texts = staged(texts.select("row", "words", "n_shingles", "bands").join(
         members.select(F.col("node").alias("row")).distinct(), "row", "left_semi"), "texts-in-bands")
-    links, tested, roots = [], None, None
+    tested, roots = None, None
     for tries in TRIES:
         pairs = candidates(members, shared_texts, roots, tries, similar)
         pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
@@ -283,9 +282,10 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similar: int = SI
             continue
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = staged(confirmed(pairs, shared_texts, shingle, similar), "confirmed-links")
-        if roots is None or not found.isEmpty():
-            links.append(found)
-            roots = components(reduce(DataFrame.unionByName, links))
+        if roots is None:
+            roots = components(found)
+        elif not found.isEmpty():                   # groups found so far stand for all their links
+            roots = components(found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     if roots is not None:
         contents = contents.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         names = contents.groupBy("root").agg(F.min("first_id").alias("component_id"))
