@@ -1,28 +1,47 @@
 """Exact additive feature contributions of fitted models, in log-odds.
 
-Tree ensembles: the path-dependent TreeSHAP algorithm (Lundberg, Erion and Lee,
-2018, "Consistent Individualized Feature Attribution for Tree Ensembles"),
-applied to the trees of a fitted MLlib model.  The trees (a few thousand nodes)
-are broadcast and each task explains its own rows with NumPy-free Python loops
-over the tree paths; nothing is gathered.  MLlib's boosted trees give
-P = 1 / (1 + exp(-2 * margin)), so log-odds contributions are twice the margin's.
-
-Random forests average their trees' class-1 shares, so their contributions are in
-probability units (pass ``log_odds_scale=1``).
-
-Linear models: w_j * x_j on the scaled features (centred on the training mean),
-with the intercept as the base value.
+Tree ensembles: path-dependent Shapley values (Lundberg, Erion and Lee, 2018, "Consistent Individualized
+Feature Attribution for Tree Ensembles").  A tree is the sum of its leaves, and a leaf asks each feature on its
+path for a range of values.  A row meets that range (1) or not (0); when the feature is unknown, the share of
+training rows that went the leaf's way stands in.  With those two numbers per feature, the Shapley weights over
+all orders of the features equal an integral of a product over the path, which a few Gauss points give exactly.
+So whole batches of rows are explained by array operations over all leaves, whatever the number of trees.
+
+MLlib's boosted trees give P = 1 / (1 + exp(-2 * margin)), so log-odds contributions are twice the margin's.
+Random forests average their trees' class-1 shares, so their contributions are in probability units (pass
+``log_odds_scale=1``).
+
+Linear models: w_j * x_j on the scaled features (centred on the training mean), with the intercept as the base value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retentio.functions.portable import pickle_by_value
+from retentio.session import scratch_dir
+
+CELLS = 1 << 21              # path steps times rows that are held at once
+
+
+class Paths(NamedTuple):
+    """Leaves whose paths ask equally many features: one row per leaf, one column per feature asked."""
+
+    feature: np.ndarray
+    above: np.ndarray            # the leaf needs above < value <= upto
+    upto: np.ndarray
+    share: np.ndarray            # of the training rows at the feature's splits, those that went the leaf's way
+    value: np.ndarray            # per leaf
+    sets: list                   # (leaf, column, allowed values) of features that are split by category
 
 
 def feature_names(df: DataFrame, col: str = "features") -> list[str]:
@@ -35,166 +54,106 @@ def feature_names(df: DataFrame, col: str = "features") -> list[str]:
     return [slots[i] for i in range(len(slots))]
 
 
-def _leaf_value(java_node, classification: bool) -> float:
-    """Regression trees predict their value; classification trees their class-1 share."""
-    if not classification:
-        return float(java_node.prediction())
-    stats = list(java_node.impurityStats().stats())
-    total = sum(stats)
-    return float(stats[1] / total) if total and len(stats) > 1 else 0.0
-
-
-def _node(java_node, classification: bool = False) -> dict:
-    cover = float(java_node.impurityStats().count())
-    if java_node.getClass().getSimpleName() == "LeafNode":
-        return {"leaf": True, "value": _leaf_value(java_node, classification), "cover": cover}
-    split = java_node.split()
-    node = {"leaf": False, "feature": int(split.featureIndex()), "cover": cover,
-            "left": _node(java_node.leftChild(), classification),
-            "right": _node(java_node.rightChild(), classification)}
-    if split.getClass().getSimpleName() == "ContinuousSplit":
-        node["threshold"] = float(split.threshold())
-    else:
-        node["left_categories"] = [float(c) for c in split.leftCategories()]
-    return node
-
-
-def _flatten(root: dict) -> dict:
-    """Arrays of a tree: feature, threshold (None for categorical), left categories, children, value, cover."""
-    t = {"feature": [], "threshold": [], "cats": [], "left": [], "right": [], "value": [], "cover": []}
-
-    def add(n) -> int:
-        i = len(t["feature"])
-        for k in t:
-            t[k].append(None)
-        t["cover"][i] = n["cover"]
-        if n["leaf"]:
-            t["feature"][i], t["left"][i], t["right"][i], t["value"][i] = -1, -1, -1, n["value"]
-            return i
-        t["feature"][i] = n["feature"]
-        t["threshold"][i] = n.get("threshold")
-        t["cats"][i] = set(n.get("left_categories", []))
-        t["left"][i] = add(n["left"])
-        t["right"][i] = add(n["right"])
-        return i
-
-    add(root)
-    return t
-
-
-def extract_trees(model) -> tuple[list[dict], list[float]]:
-    """Flattened trees and their weights from a fitted MLlib tree-ensemble model."""
-    classification = "Classification" in type(model.trees[0]).__name__
-    trees = [_flatten(_node(t._java_obj.rootNode(), classification)) for t in model.trees]
-    weights = [float(w) for w in model.treeWeights]
-    if classification:
-        weights = [w / sum(weights) for w in weights]
-    return trees, weights
-
-
-def expected_value(t: dict, i: int = 0) -> float:
-    if t["feature"][i] == -1:
-        return t["value"][i]
-    left, right = t["left"][i], t["right"][i]
-    c = t["cover"][i] or 1.0
-    return (t["cover"][left] * expected_value(t, left) + t["cover"][right] * expected_value(t, right)) / c
-
-
-def _goes_left(t: dict, i: int, value: float) -> bool:
-    if t["threshold"][i] is not None:
-        return value <= t["threshold"][i]
-    return value in t["cats"][i]
-
-
-def _extend(path, depth, zero, one, feature):
-    path[depth] = [feature, zero, one, 1.0 if depth == 0 else 0.0]
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += one * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
-
-
-def _unwind(path, depth, index):
-    one, zero = path[index][2], path[index][1]
-    nxt = path[depth][3]
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = path[i][3]
-            path[i][3] = nxt * (depth + 1) / ((i + 1) * one)
-            nxt = tmp - path[i][3] * zero * (depth - i) / (depth + 1)
-        else:
-            path[i][3] = path[i][3] * (depth + 1) / (zero * (depth - i))
-    for i in range(index, depth):
-        path[i][0], path[i][1], path[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
-
-
-def _unwound_sum(path, depth, index):
-    one, zero = path[index][2], path[index][1]
-    nxt = path[depth][3]
-    total = 0.0
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = nxt * (depth + 1) / ((i + 1) * one)
-            total += tmp
-            nxt = path[i][3] - tmp * zero * (depth - i) / (depth + 1)
-        else:
-            total += (path[i][3] / zero) / ((depth - i) / (depth + 1))
-    return total
-
-
-def tree_shap(t: dict, x: Sequence[float], phi: list[float], scale: float = 1.0) -> None:
-    """Add scale x the SHAP values of tree ``t`` at ``x`` into ``phi``."""
-
-    def recurse(node, depth, parent_path, zero, one, feature):
-        path = [list(p) for p in parent_path[:depth]] + [None]
-        _extend(path, depth, zero, one, feature)
-        if t["feature"][node] == -1:
-            for i in range(1, depth + 1):
-                w = _unwound_sum(path, depth, i)
-                phi[path[i][0]] += scale * w * (path[i][2] - path[i][1]) * t["value"][node]
-            return
-        f = t["feature"][node]
-        hot, cold = (t["left"][node], t["right"][node]) if _goes_left(t, node, x[f]) else \
-            (t["right"][node], t["left"][node])
-        c = t["cover"][node] or 1.0
-        in_zero, in_one = 1.0, 1.0
-        k = next((i for i in range(depth + 1) if path[i][0] == f), None)
-        if k is not None:
-            in_zero, in_one = path[k][1], path[k][2]
-            _unwind(path, depth, k)
-            depth -= 1
-        recurse(hot, depth + 1, path, t["cover"][hot] / c * in_zero, in_one, f)
-        recurse(cold, depth + 1, path, t["cover"][cold] / c * in_zero, 0.0, f)
-
-    recurse(0, 0, [], 1.0, 1.0, -1)
+def tree_nodes(model, spark) -> pd.DataFrame:
+    """The nodes of a fitted tree ensemble: tree, node, children, split, training rows (``cover``) and weighted value."""
+    path = f"{scratch_dir(spark, 'explained-model')}/model"
+    model.save(path)
+    n = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toPandas()
+    weight = np.array(model.treeWeights, float)[n["treeID"]]
+    stats = n["impurityStats"]
+    if "Regression" in type(model.trees[0]).__name__:
+        cover, value = stats.map(lambda s: s[0]), n["prediction"] * weight
+    else:                                               # classification trees are averaged by their class-1 shares
+        cover = stats.map(sum)
+        value = stats.map(lambda s: s[1] if len(s) > 1 else 0.0) / cover.clip(lower=1e-300) * weight / sum(model.treeWeights)
+    return pd.DataFrame({"tree": n["treeID"], "node": n["id"], "left": n["leftChild"], "right": n["rightChild"],
+                         "feature": n["split"].map(lambda s: s["featureIndex"]), "cover": cover, "value": value,
+                         "cut": n["split"].map(lambda s: list(s["leftCategoriesOrThreshold"])),
+                         "categories": n["split"].map(lambda s: s["numCategories"])})
+
+
+def leaf_paths(nodes: pd.DataFrame) -> tuple[list[Paths], float]:
+    """The leaves of all trees by the number of features on their paths, and the mean value over the training rows."""
+    by_count: dict[int, list] = {}
+    base = 0.0
+    for _, tree in nodes.groupby("tree"):
+        at = {n.node: n for n in tree.itertuples()}
+        todo = [(at[0], 1.0, {})]
+        while todo:
+            n, reach, asked = todo.pop()
+            if n.left < 0:
+                base += reach * n.value
+                by_count.setdefault(len(asked), []).append((n.value, asked))
+                continue
+            for child, left in ((at[n.left], True), (at[n.right], False)):
+                share = child.cover / n.cover if n.cover else 0.0
+                above, upto, before, allowed = asked.get(n.feature, (-np.inf, np.inf, 1.0, None))
+                if n.categories >= 0:
+                    every = set(map(float, range(n.categories))) if allowed is None else allowed
+                    allowed = every & set(n.cut) if left else every - set(n.cut)
+                elif left:
+                    upto = min(upto, n.cut[0])
+                else:
+                    above = max(above, n.cut[0])
+                todo.append((child, reach * share, asked | {n.feature: (above, upto, before * share, allowed)}))
+    out = []
+    for count, leaves in by_count.items():
+        if count:                                       # a tree of a single leaf explains nothing
+            steps = [list(asked.values()) for _, asked in leaves]
+            above, upto, share = (np.array([[s[i] for s in row] for row in steps], float) for i in range(3))
+            sets = [(i, j, sorted(s[3])) for i, row in enumerate(steps) for j, s in enumerate(row) if s[3] is not None]
+            out.append(Paths(np.array([list(asked) for _, asked in leaves]), above, upto, share,
+                             np.array([v for v, _ in leaves]), sets))
+    return out, base
+
+
+def shapley_values(x: np.ndarray, groups: Sequence[Paths]) -> np.ndarray:
+    """Contributions of every feature (columns) to the ensemble's value of every row of ``x``."""
+    phi = np.zeros(x.shape)
+    for p in groups:
+        leaves, asked = p.feature.shape
+        order = np.argsort(p.feature, axis=None, kind="stable")
+        features, first = np.unique(p.feature.ravel()[order], return_index=True)
+        points, weights = np.polynomial.legendre.leggauss((asked + 1) // 2)
+        # A way that no training row went would make a factor zero, and the product below is divided by it.
+        share = np.maximum(p.share, 1e-12)
+        step = max(1, CELLS // p.feature.size)
+        for a in range(0, len(x), step):
+            seen = x[a: a + step][:, p.feature]
+            met = (seen > p.above) & (seen <= p.upto)
+            for i, j, allowed in p.sets:
+                met[:, i, j] = np.isin(seen[:, i, j], allowed)
+            others = np.zeros(met.shape)
+            for t, w in zip((points + 1) / 2, weights / 2):
+                factor = t * met + (1 - t) * share
+                others += w * factor.prod(axis=2, keepdims=True) / factor
+            part = (others * (met - share) * p.value[:, None]).reshape(len(seen), -1)
+            phi[a: a + step, features] += np.add.reduceat(part[:, order], first, axis=1)
+    return phi
 
 
 def ensemble_contributions(df: DataFrame, model, keys: Sequence[str], log_odds_scale: float = 2.0,
                            features: str = "features") -> DataFrame:
-    """Per row: base value, contribution map (vector slot name -> log-odds) and log-odds margin."""
+    """Per row: base value, contribution map (vector slot name -> log-odds), which add up to the model's log-odds."""
     spark = df.sparkSession
     names = feature_names(df, features)
-    trees, weights = extract_trees(model)
-    base = log_odds_scale * sum(w * expected_value(t) for t, w in zip(trees, weights))
-    bc = spark.sparkContext.broadcast((trees, weights, names, base))
+    groups, base = leaf_paths(tree_nodes(model, spark))
+    shared = spark.sparkContext.broadcast(groups)       # bounded by the model's number and depth of trees
     keys = list(keys)
 
     def explain(batches):
-        trees_, weights_, names_, base_ = bc.value
-        for pdf in batches:
-            rows = []
-            for vec in pdf["_x"]:
-                phi = [0.0] * len(names_)
-                for t, w in zip(trees_, weights_):
-                    tree_shap(t, vec, phi, log_odds_scale * w)
-                rows.append(dict(zip(names_, phi)))
-            out = pdf[keys].copy()
-            out["base_value"] = base_
-            out["contributions"] = rows
-            yield out
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
-    schema += ", base_value double, contributions map<string,double>"
-    return df.select(*keys, vector_to_array(F.col(features)).alias("_x")).mapInPandas(explain, schema)
+        for b in batches:
+            x = b.column(len(keys)).flatten().to_numpy().reshape(len(b), len(names))
+            phi = log_odds_scale * shapley_values(x, shared.value)
+            ends = pa.array(np.arange(len(b) + 1, dtype=np.int32) * len(names))
+            yield pa.record_batch([*b.columns[:-1], pa.ListArray.from_arrays(ends, pa.array(phi.ravel()))],
+                                  names=[*keys, "_phi"])
+
+    schema = T.StructType([*df.select(*keys).schema.fields, T.StructField("_phi", T.ArrayType(T.DoubleType()))])
+    slots = F.array(*[F.lit(n) for n in names])
+    return df.select(*keys, vector_to_array(F.col(features)).alias("_x")).mapInArrow(explain, schema) \
+        .select(*keys, F.lit(log_odds_scale * base).alias("base_value"),
+                F.map_from_arrays(slots, "_phi").alias("contributions"))
 
 
 def linear_contributions(df: DataFrame, lr_model, keys: Sequence[str], features: str = "features") -> DataFrame:

@@ -27,8 +27,8 @@ NUMERIC = list(FEATURES)
 ATTRIBUTES = ("gender", "disability", "imd_band", "age_band", "region", "highest_education")
 TRAIN_FOLDS = (1, 2, 3, 4)
 # Parameters of the default boosted-trees model used where no search result is given.
-CHAMPION = ("boosted_trees", {"numTrees": 30, "maxDepth": 3, "stepSize": 0.2, "subsamplingRate": 0.85,
-                              "featureShare": 0.8, "minChildWeight": 1, "l2": 1})
+CHAMPION = ("boosted_trees", {"numTrees": 200, "maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 0.85,
+                              "featureShare": 0.6, "minChildWeight": 10, "l2": 1})
 
 
 def model_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str = LABEL,
