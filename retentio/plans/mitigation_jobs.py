@@ -1,10 +1,8 @@
-"""Fairness mitigation jobs on the stand-in score: a recall-parity threshold optimiser, an
-exponentiated-gradient style reweighted classifier, and a comparison of decision rules."""
+"""Fairness mitigation jobs on the stand-in score: a recall-parity threshold optimiser, a classifier
+trained for recall parity, and a comparison of decision rules."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from retentio.functions.ordering import rank_counts
 from retentio.operators import evaluation as ev
 from retentio.operators import fairness as fa
 from retentio.operators import models as md
+from retentio.operators.parity import ParityModel, recall_parity_model
 from retentio.plans.prep_jobs import click_window_table
 from retentio.plans.scored import KEYS, scored_rows
 from retentio.sources.tables import cleaned
@@ -87,66 +86,27 @@ EG_FEATURES = ["num_of_prev_attempts", "studied_credits", "clicks_pre_start", "c
                "first_active_day"]
 
 
-def reweighted_classifier(data: DataFrame, rounds: int = 30, eta: float = 5.0, tol: float = 0.01):
-    """Exponentiated-gradient style reduction for recall parity: each round refits a weighted
-    logistic model and raises the weight of positives in groups whose recall is below the mean;
-    the final score is the average of the rounds' scores.  No group is used at decision time.
-    Stops at ``rounds`` or when the gap is within ``tol``.
-
-    Preprocessing is fitted once; the running score sum is checkpointed every round, so the
-    lineage (and the work per round) stays constant.
-    """
-    prep = md.preprocessing(EG_FEATURES).fit(data)
-    prepared = prep.transform(data).select(*KEYS, GROUP, "y", "features").persist()
-    weights = {g: 1.0 for g in GROUPS}
-    history = []
-    acc = prepared.select(*KEYS, GROUP, "y", F.lit(0.0).alias("total"))
-    try:
-        for r in range(rounds):
-            w = F.when(F.col("y") == 1, F.create_map(*[x for g, v in weights.items()
-                                                       for x in (F.lit(g), F.lit(v))])[F.col(GROUP)]) \
-                .otherwise(F.lit(1.0))
-            model = md.trained(md.classifier("logistic_regression", {"regParam": 0.01}, "y", weight="w"),
-                               prepared.withColumn("w", w))
-            s = md.positive_score(model.transform(prepared)).select(*KEYS, F.col("score").alias("_s"))
-            acc = acc.join(s, KEYS).select(*KEYS, GROUP, "y", (F.col("total") + F.col("_s")).alias("total")) \
-                .checkpoint()
-            # Inside the loop the capacity threshold is the bounded-summary quantile (rank error
-            # below 1e-4 of the rows); final comparisons use the exact one.
-            avg_df = acc.withColumn("avg", F.col("total") / (r + 1))
-            t = avg_df.agg(F.percentile_approx("avg", 1.0 - CAPACITY, 10000)).first()[0]
-            flagged = avg_df.withColumn("flag", F.col("avg") >= F.lit(t))
-            rec = {row[GROUP]: row["r"] for row in flagged.groupBy(GROUP).agg(
-                ev.ratio(F.count_if((F.col("y") == 1) & F.col("flag")), F.count_if(F.col("y") == 1)).alias("r"))
-                .collect()}
-            gap = max(rec.values()) - min(rec.values())
-            history.append((r, rec.get("M"), rec.get("F"), gap, dict(weights)))
-            if gap <= tol:
-                break
-            mean = sum(rec.values()) / len(rec)
-            weights = {g: weights[g] * math.exp(eta * (mean - rec[g])) for g in GROUPS}
-    finally:
-        prepared.unpersist()
-    final = acc.select(*KEYS, GROUP, "y", (F.col("total") / len(history)).alias("score"))
-    return final, history
+def parity_model(spark: SparkSession, data_dir: str, rounds: int = 30) -> tuple[ParityModel, DataFrame]:
+    """The recall-parity model and every row's score by it."""
+    data = _training_frame(spark, data_dir)
+    prepared = md.preprocessing(EG_FEATURES).fit(data).transform(data).select(*KEYS, GROUP, "y", "features").checkpoint()
+    model = recall_parity_model(prepared, "y", GROUP, GROUPS, CAPACITY, rounds=rounds)
+    return model, prepared.select(*KEYS, GROUP, "y", model.score().alias("s"))
 
 
 def exponentiated_gradient_mitigation(spark: SparkSession, data_dir: str, rounds: int = 30) -> DataFrame:
-    """Round-by-round recall by gender and gap of the reweighted classifier (averaged scores at the
-    capacity threshold), with the positive-class weights used in each round."""
-    data = _training_frame(spark, data_dir).persist()
-    try:
-        _, history = reweighted_classifier(data, rounds)
-    finally:
-        data.unpersist()
-    return spark.createDataFrame([(r, m, f, g, float(w["M"]), float(w["F"])) for r, m, f, g, w in history],
-                                 "round int, recall_m double, recall_f double, recall_gap double, "
-                                 "weight_m double, weight_f double")
+    """Round by round, recall by gender and its gap when the capacity share is flagged, the weight of each gender's
+    positives, and which round's model was chosen."""
+    model, _ = parity_model(spark, data_dir, rounds)
+    rows = [(k, *map(r.recall.get, GROUPS), r.gap, *map(r.price.get, GROUPS), k == model.chosen)
+            for k, r in enumerate(model.rounds)]
+    return spark.createDataFrame(rows, "round int, recall_m double, recall_f double, recall_gap double, "
+                                       "weight_m double, weight_f double, chosen boolean")
 
 
 def mitigation_comparison(spark: SparkSession, data_dir: str, rounds: int = 30) -> DataFrame:
     """Single threshold, equal-opportunity group thresholds, the recall-parity optimiser and the
-    reweighted model compared by flag rate, recall, precision, recall gap and AUC."""
+    recall-parity model compared by flag rate, recall, precision, recall gap and AUC."""
     rows = _rows(spark, data_dir)
     cap = ev.flag_at_capacity(rows, "s", [], CAPACITY)
     eo = fa.equal_opportunity_thresholds(rows, "s", "y", GROUP, GROUPS, CAPACITY).select(
@@ -156,14 +116,9 @@ def mitigation_comparison(spark: SparkSession, data_dir: str, rounds: int = 30)
     best_t = table.agg(F.max_by("t", F.struct("balanced_accuracy", F.negative(F.col("t"))))).scalar()
     opt_t = table.where(F.col("t") == best_t).select(GROUP, F.col("threshold").alias("ot"))
     opt = rows.join(F.broadcast(opt_t), GROUP, "left").withColumn("flag", F.col("s") >= F.col("ot"))
-    data = _training_frame(spark, data_dir).persist()
-    try:
-        final, _ = reweighted_classifier(data, rounds)
-        constrained = ev.flag_at_capacity(final.withColumnRenamed("score", "s"), "s", [], CAPACITY)
-        out = (_rule_metrics(cap, "single_threshold", "flag")
-               .unionByName(_rule_metrics(grp, "group_thresholds", "flag"))
-               .unionByName(_rule_metrics(opt, "threshold_optimizer", "flag"))
-               .unionByName(_rule_metrics(constrained, "constrained_model", "flag")))
-        return spark.createDataFrame(out.collect(), out.schema)
-    finally:
-        data.unpersist()
+    _, scored = parity_model(spark, data_dir, rounds)
+    constrained = ev.flag_at_capacity(scored, "s", [], CAPACITY)
+    return (_rule_metrics(cap, "single_threshold", "flag")
+            .unionByName(_rule_metrics(grp, "group_thresholds", "flag"))
+            .unionByName(_rule_metrics(opt, "threshold_optimizer", "flag"))
+            .unionByName(_rule_metrics(constrained, "constrained_model", "flag")))
