@@ -270,17 +270,6 @@ def cohort_breakdown(df: DataFrame, score: str, label: str, flag: str, dimension
                       keep("fr").alias("flag_rate"), small.alias("suppressed"))
 
 
-def export_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Write a flat report as one CSV (with header) or JSON-lines file set."""
-    writer = df.coalesce(1).write.mode("errorifexists")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    elif fmt == "json":
-        writer.json(path)
-    else:
-        raise ValueError(f"unknown report format {fmt}")
-
-
 def capacity_curve_by_threshold(df: DataFrame, score: str, label: str, shares) -> DataFrame:
     """Recall, precision and flag rate when flagging score >= the interpolated quantile at 1 - share,
     for each share (the threshold form of the capacity curve; ties may flag more than the share)."""

@@ -68,7 +68,7 @@ class _Assemble(Estimator):
     """Assemble whatever the preprocessing produced (scaled, indicators, one-hot) into ``features``."""
 
     def _fit(self, dataset: DataFrame) -> VectorAssembler:
-        cols = [c for c in dataset.columns if c.startswith(("__s_", "__m_"))] + ["__oh_code_module"]
+        cols = [c for start in (("__s_", "__m_"), "__oh_") for c in dataset.columns if c.startswith(start)]
         return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
 
 
