@@ -225,30 +225,38 @@ def grown_nodes(data: DataFrame, family: str, params: dict, label: str, weight:
 
 
 def held_out_scores(rows: DataFrame, family: str, settings: list[dict], label: str, seed: int = 42) -> DataFrame:
-    """Scores of the rows with ``held_out``, for each of the ``settings`` (``draw``) and each fold ``k``.
+    """Scores by trees of the rows with ``held_out``, for each of the ``settings`` (``draw``) and each fold ``k``."""
+    cuts = cut_points(rows.where(~F.col("held_out")), "k")
+
+    def scores(p: dict, k: int, x: pd.Series, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+        grower = Grower(cuts[k])
+        grower.add(x)
+        score = sum(nodes[at, 4] for nodes, at in GROW[family](grower, y, w, p, seed, 0))
+        return 1 / (1 + np.exp(-2 * score)) if family == "boosted_trees" else score / p["numTrees"]
+
+    return fitted_in_tasks(rows, settings, len(cuts), label, scores)
+
+
+def fitted_in_tasks(rows: DataFrame, settings: list[dict], folds: int, label: str, scores: Callable) -> DataFrame:
+    """Fit each of the ``settings`` on each fold in a task of its own: ``draw``, ``k``, label and score of held-out rows.
 
     ``rows`` holds every fold's training and held-out rows with their ``features`` and class weight ``w``, which
-    settings with a balanced ``class_weight`` use.  One task fits one setting on one fold, so a fold must not be
-    larger than a task can hold.
+    settings with a balanced ``class_weight`` use.  ``scores`` takes a setting, a fold, features, labels and weights
+    and gives every row's score; held-out rows have no weight.  A fold must not be larger than a task can hold.
     """
-    cuts = cut_points(rows.where(~F.col("held_out")), "k")
-
     def fit(key, b: pd.DataFrame) -> pd.DataFrame:
-        draw, k = int(key[0]), int(key[1])
-        p, grower = settings[draw], Grower(cuts[k])
+        p, k = settings[int(key[0])], int(key[1])
         b = b.sort_values("order", ignore_index=True)
-        grower.add(b["x"])
         out = b["held_out"].to_numpy(bool)
         weight = np.where(out, 0.0, b["w"] if p.get("class_weight") == "balanced" else 1.0)
-        score = sum(nodes[at, 4] for nodes, at in GROW[family](grower, np.where(out, 0.0, b["y"]), weight, p, seed, 0))
-        score = 1 / (1 + np.exp(-2 * score)) if family == "boosted_trees" else score / p["numTrees"]
-        return pd.DataFrame({"draw": draw, "k": k, label: b["y"], "score": score})[out]
+        score = scores(p, k, b["x"], np.where(out, 0.0, b["y"]), weight)
+        return pd.DataFrame({"draw": int(key[0]), "k": k, label: b["y"], "score": score})[out]
 
     every = F.explode(F.array(*[F.lit(i) for i in range(len(settings))]))
     wide = rows.select("k", "held_out", "w", F.col(label).cast("double").alias("y"), vector_to_array("features").alias("x"),
                        F.xxhash64(vector_to_array("features"), label).alias("order"), every.alias("draw"))
     # An explicit number of partitions keeps the small groups apart, so that they are fitted side by side.
-    return wide.repartition(len(settings) * len(cuts), "draw", "k").groupBy("draw", "k") \
+    return wide.repartition(len(settings) * folds, "draw", "k").groupBy("draw", "k") \
         .applyInPandas(fit, f"draw int, k int, `{label}` double, score double")
 
 

@@ -23,8 +23,9 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retentio.functions.portable import pickle_by_value
 from retentio.operators import evaluation as ev
-from retentio.operators.histogram_trees import HistogramTrees, held_out_scores
+from retentio.operators.histogram_trees import HistogramTrees, fitted_in_tasks, held_out_scores
 from retentio.operators.preprocess import numeric_statistics
 from retentio.session import scratch_dir
 
@@ -166,14 +167,35 @@ def fit(df: DataFrame, family: str, params: dict, label: str, numeric: Sequence[
     return PipelineModel(stages=prep.stages + [clf])
 
 
+def logistic_scores(x: np.ndarray, y: np.ndarray, w: np.ndarray, penalty: float) -> np.ndarray:
+    """Every row's score by the weighted logistic model with an L2 penalty, fitted by Newton steps."""
+    x = np.column_stack([x, np.ones(len(x))])
+    ridge, total, beta = np.r_[np.full(x.shape[1] - 1, penalty), 1e-9], w.sum(), np.zeros(x.shape[1])
+
+    def loss(b: np.ndarray) -> float:
+        margin = x @ b
+        return (w * (np.logaddexp(0, margin) - y * margin)).sum() / total + (ridge * b * b).sum() / 2
+
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(x @ beta, -500, 500)))
+        slope = x.T @ (w * (p - y)) / total + ridge * beta
+        step = np.linalg.solve((x.T * (w * p * (1 - p))) @ x / total + np.diag(ridge), slope)
+        while loss(beta - step) > loss(beta) + 1e-12 and np.abs(step).max() > 1e-9:
+            step /= 2
+        beta = beta - step
+        if np.abs(step).max() < 1e-7:
+            break
+    return 1 / (1 + np.exp(-np.clip(x @ beta, -500, 500)))
+
+
 def grouped_search(data: DataFrame, family: str, draws: list[dict], label: str, numeric: Sequence[str],
                    fold_col: str = "fold", folds: Sequence[int] = (1, 2, 3, 4), seed: int = 42,
                    balanced: bool = False, parallelism: int = 8) -> DataFrame:
     """Cross-validated AP and AUC (mean and population sd over folds) for every draw.
 
     Preprocessing is fitted once per fold on that fold's training rows and its output
-    persisted; all draws of the fold then fit concurrently on it.  Tree models on tables that fit into
-    one task are all fitted in a single job, one task per draw and fold.
+    persisted; all draws of the fold then fit concurrently on it.  On tables that fit into one task,
+    all models are fitted in a single job, one task per draw and fold.
     """
     spark = data.sparkSession
     weighted = any(is_balanced(p, balanced) for p in draws)
@@ -203,7 +225,12 @@ def grouped_search(data: DataFrame, family: str, draws: list[dict], label: str,
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             every = reduce(DataFrame.unionByName, pool.map(fold, folds))
         used = [p | {"class_weight": "balanced"} if balanced else p for p in draws]
-        held_out_scores(every, family, used, label, seed).write.parquet(path)
+        if family == "logistic_regression":
+            found = fitted_in_tasks(every, used, len(folds), label, lambda p, k, x, y, w: logistic_scores(
+                np.stack(x), y, w, p["regParam"]))
+        else:
+            found = held_out_scores(every, family, used, label, seed)
+        found.write.parquet(path)
 
     def run(job):
         # Each model's predictions are written once: a single plan over all models would be evaluated
@@ -214,7 +241,7 @@ def grouped_search(data: DataFrame, family: str, draws: list[dict], label: str,
         positive_score(model.transform(held_out)).select(label, "score").write.parquet(f"{path}/draw={i}/k={k}")
 
     try:
-        if family != "logistic_regression" and rows <= ROWS_A_TASK:
+        if rows <= ROWS_A_TASK:
             in_one_job()
         else:
             with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -290,3 +317,6 @@ def predict_table(scored: DataFrame, score: str, group: str | None, group_thresh
         t, rule = F.lit(float(default_threshold)), F.lit("single capacity threshold")
     return scored.withColumn("threshold", t).withColumn("flagged", F.col(score) >= F.col("threshold")) \
         .withColumn("decision_rule", rule).withColumn("model_id", F.lit(model_id))
+
+
+pickle_by_value(__name__)

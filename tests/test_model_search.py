@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -35,3 +37,16 @@ def test_class_weight_is_one_of_the_settings(spark, tmp_path):
     assert best["chosen"] and 0 < best["mean_ap"] <= 1 and best["sd_ap"] >= 0
     _, saved = load_model(spark, str(tmp_path / "class_weighted_model"))
     assert saved["params"] == json.loads(best["settings"])
+
+
+@pytest.mark.parametrize("penalty", [1e-5, 0.05])
+def test_logistic_scores_of_a_search_equal_the_fitted_model(spark, penalty):
+    rng = np.random.default_rng(6)
+    x = np.column_stack([rng.normal(size=(300, 2)), np.zeros(300)])
+    y = (x[:, 0] + rng.normal(size=300) > 0.3).astype(float)
+    w = rng.choice([1.0, 3.0], 300)
+    rows = spark.createDataFrame([(i, Vectors.dense(a), float(b), float(c)) for i, (a, b, c) in enumerate(zip(x, y, w))],
+                                 ["id", "features", "y", "w"])
+    model = md.trained(md.classifier("logistic_regression", {"regParam": penalty}, "y", weight="w").setTol(1e-12), rows)
+    expected = [r["score"] for r in md.positive_score(model.transform(rows)).orderBy("id").collect()]
+    assert np.allclose(md.logistic_scores(x, y, w, penalty), expected, atol=1e-5)
