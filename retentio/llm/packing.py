@@ -25,7 +25,8 @@ from retentio.functions.portable import pickle_by_value
 from retentio.llm.common import process_cache, staged
 
 WINDOW = 1024
-BLOCK_TOKENS = 1 << 22        # tokens a task holds at once; bounds its memory
+BLOCK_TOKENS = 1 << 21        # tokens a task holds at once; bounds its memory
+ROWS_AT_ONCE = 500            # documents tokenised before they are handed on
 CACHE_WORDS = 600_000         # entries of each of a worker's two caches before it starts afresh
 # The split rule of byte-level BPE vocabularies of this family.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,6 +120,16 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def encoded(batches, encode, end: bytes):
+    """Token ids of ``doc_id`` and text batches, ``end`` added to each, as batches of at most ``ROWS_AT_ONCE`` rows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            ids = [encode(text or "") + end for text in part.column(1).to_pylist()]
+            yield pa.record_batch([part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
+                                   pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
+
+
 def tokenise(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 0) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (binary, little-endian unsigned 32-bit) of every document,
     with ``end_id`` added at its end.  A null text counts as empty and keeps its end token."""
@@ -133,11 +144,7 @@ def tokenise(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 0
         key = hash(spec.value)
         if cache.get("key") != key:
             cache.update(key=key, tokenizer=WordTokenizer(spec.value))
-        encode = cache["tokenizer"].encode
-        for batch in batches:
-            ids = [encode(text or "") + end for text in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                                   pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
+        yield from encoded(batches, cache["tokenizer"].encode, end)
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
 

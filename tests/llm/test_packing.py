@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -77,3 +78,12 @@ def test_small_blocks_lose_nothing(odd_docs, monkeypatch, block):
     got = packing.pack(odd_docs, window=64).toPandas()
     used = got.groupby("sequence_id").length.sum()
     assert got["length"].sum() == packing.tokenise(odd_docs).toPandas()["n_tokens"].sum() and used.max() <= 64
+
+
+def test_token_ids_are_handed_on_in_small_batches():
+    texts = pa.record_batch([pa.array(range(1200)), pa.array(["word"] * 1199 + [None])], names=["doc_id", "text"])
+    out = list(packing.encoded([texts], str.encode, b"last"))
+    assert max(b.num_rows for b in out) <= packing.ROWS_AT_ONCE < 1200
+    rows = pa.Table.from_batches(out)
+    assert rows["doc_id"].to_pylist() == list(range(1200))
+    assert rows["ids"].to_pylist() == [b"wordlast"] * 1199 + [b"last"]
