@@ -21,8 +21,9 @@ from retentio.llm.suffix_order import ranges, suffix_orders
 
 LENGTH = 200                   # bytes of a string that counts as repeated
 SEED_BYTES = 32                # bytes of the seed by which equal strings find each other
-SLICE = 2 << 20               # bytes whose seeds are found at once
-SORTED_AT_ONCE = 1 << 20      # bytes whose suffixes are ordered side by side
+SLICE = 1 << 19               # bytes whose seeds are found at once, with about a hundred bytes of memory for each
+SORTED_AT_ONCE = 1 << 19      # bytes whose suffixes are ordered side by side
+STRINGS_AT_ONCE = 1 << 16     # strings of a text that are hashed and handed on together
 CROWDED = 32                  # contents of one seed from which on strings are counted one by one
 
 
@@ -175,17 +176,25 @@ def order_contents(contents: DataFrame, length: int) -> DataFrame:
         .mapInArrow(run, "seed long, content long, first int, last int")
 
 
+def string_hashes(text: bytes, length: int):
+    """Places and hashes of all strings of a text, ``STRINGS_AT_ONCE`` at a time."""
+    from xxhash import xxh64_intdigest
+    n = len(text) - length + 1
+    for first in range(0, n, STRINGS_AT_ONCE):
+        places = range(first, min(first + STRINGS_AT_ONCE, n))
+        hashes = np.fromiter((xxh64_intdigest(text[k: k + length]) for k in places), np.uint64, len(places))
+        yield np.arange(places.start, places.stop, dtype=np.int32), hashes.view(np.int64)
+
+
 def count_strings(contents: DataFrame, length: int) -> DataFrame:
     """The same for seeds with very many contents: their strings are counted across tasks."""
     def run(batches):
-        from xxhash import xxh64_intdigest
         for batch in batches:
-            for seed, content, text in zip(*(c.to_pylist() for c in batch.columns)):
-                n = len(text) - length + 1
-                strings = np.array([xxh64_intdigest(text[k: k + length]) for k in range(n)], np.uint64).view(np.int64)
-                yield pa.record_batch([pa.array([seed] * n), pa.array([content] * n),
-                                       pa.array(np.arange(n, dtype=np.int32)), pa.array(strings)],
-                                      names=["seed", "content", "first", "string"])
+            for seed, content, text in zip(*batch.columns):
+                for first, strings in string_hashes(text.as_py(), length):
+                    yield pa.record_batch([pa.array(np.full(len(first), seed.as_py())),
+                                           pa.array(np.full(len(first), content.as_py())),
+                                           pa.array(first), pa.array(strings)], names=["seed", "content", "first", "string"])
 
     strings = staged(contents.select("seed", "content", "bytes")
                      .mapInArrow(run, "seed long, content long, first int, string long"), "crowded-strings")

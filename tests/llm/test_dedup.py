@@ -190,3 +190,12 @@ def test_repeated_string_far_into_a_long_text(make_docs):
     docs = make_docs([(1, letters + passage), (2, passage)])
     got = {r.doc_id: r for r in repeated_text.without_repeats(docs).collect()}
     assert bytes(got[2].kept) == b"" and got[1].removed == [(len(letters), len(letters) + len(passage))]
+
+
+def test_strings_of_a_long_text_are_hashed_in_parts():
+    text = np.random.default_rng(1).integers(0, 256, 200_000, np.uint8).tobytes()
+    parts = list(repeated_text.string_hashes(text + text[:300], 200))
+    assert max(len(first) for first, _ in parts) <= repeated_text.STRINGS_AT_ONCE < len(text)
+    first, strings = (np.concatenate(x) for x in zip(*parts))
+    assert first.tolist() == list(range(200_101))
+    assert len(np.unique(strings)) == 200_000 and (strings[:101] == strings[200_000:]).all()
