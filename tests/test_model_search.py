@@ -50,3 +50,13 @@ def test_logistic_scores_of_a_search_equal_the_fitted_model(spark, penalty):
     model = md.trained(md.classifier("logistic_regression", {"regParam": penalty}, "y", weight="w").setTol(1e-12), rows)
     expected = [r["score"] for r in md.positive_score(model.transform(rows)).orderBy("id").collect()]
     assert np.allclose(md.logistic_scores(x, y, w, penalty), expected, atol=1e-5)
+
+
+def test_forests_of_a_search_share_one_job_above_the_size_of_a_small_table(spark, monkeypatch):
+    monkeypatch.setattr(md, "ROWS_A_TASK", 10)
+    monkeypatch.setattr(md, "trained", None)             # a model fitted by itself would call it
+    rows = spark.range(1, 121, 1, 2).selectExpr("cast(id % 2 as int) as y", "double(id % 2 + id % 7) as x", "'AAA' as code_module",
+                                                "cast(id % 3 as int) as fold")
+    forest = {"maxDepth": 3, "minInstancesPerNode": 2, "featureSubsetStrategy": "all"}
+    found = md.grouped_search(rows, "random_forest", [forest | {"numTrees": n} for n in (2, 5)], "y", ["x"], folds=(0, 1, 2))
+    assert sorted(r["draw"] for r in found.where("ap_mean > 0.6 and auc_mean > 0.5").collect()) == [0, 1]
