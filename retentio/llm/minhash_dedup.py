@@ -9,6 +9,8 @@ Copies are settled first, so a band holds different texts only.  Those in a band
 all their pairs: each text first tries its most similar partner.  Links join texts to groups, and in later rounds
 only texts outside a band's largest group try further partners, in other groups and more of them each time, until all
 that could be similar have been compared.  Crowded bands are cut into blocks for this, so that no task holds a whole one.
+How many shingles two texts have in each bucket, without those that no other text has, bounds what they can share: edited
+copies of one text that lie just below the limit are told apart by that, and their full sets need no comparison.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from retentio.llm.near_dedup import components
 SHINGLE = 4
 SIMILAR = 80                  # percent of the union that two sets share at least
 REGISTERS = 128               # a power of two
+BUCKET_BITS = 64 - (REGISTERS.bit_length() - 1)      # bits of a hash after its bucket's number
 BAND = 4                      # registers of 16 bits each: a band is one 64-bit number
 MANTISSA = 10                 # bits kept after the leading zeros
 BLOCK = 1024                  # members of a crowded band that a task compares with as many others
@@ -113,13 +116,15 @@ def accidents(m: int = REGISTERS) -> np.ndarray:
 
 def sketches(docs: DataFrame, shingle: int) -> DataFrame:
     """Per row: ``row``, ``doc_id``, ``words`` (lower-cased, joined by spaces), ``content`` (their digest),
-    ``n_shingles`` and ``bands``."""
+    ``n_shingles``, ``bands`` and ``held`` (the number of shingles in each bucket)."""
     schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("doc_id", docs.schema["doc_id"].dataType),
                            T.StructField("words", T.BinaryType()), T.StructField("content", T.BinaryType()),
-                           T.StructField("n_shingles", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])
+                           T.StructField("n_shingles", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType())),
+                           T.StructField("held", T.ArrayType(T.IntegerType()))])
 
     def run(batches):
         order, known = fallbacks(), WordHashes()
+        edges = np.arange(1, len(order), dtype=np.uint64) << np.uint64(BUCKET_BITS)
         for batch in batches:
             texts = [t or b"" for t in batch.column(2).to_pylist()]
             for first, end in by_size(texts, SLICE):
@@ -131,21 +136,26 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
                     *(c.slice(first, end - first) for c in batch.columns[:2]), pa.array(joined, pa.binary()),
                     pa.array([blake2b(x, digest_size=16).digest() for x in joined], pa.binary()),
                     pa.array([len(x) for x in sets], pa.int64()),
-                    pa.array([next(some) if len(x) else None for x in sets], pa.list_(pa.int64()))], names=schema.names)
+                    pa.array([next(some) if len(x) else None for x in sets], pa.list_(pa.int64())),
+                    pa.array([np.diff(np.searchsorted(x, edges), prepend=0, append=len(x)) if len(x) else None for x in sets],
+                             pa.list_(pa.int32()))], names=schema.names)
 
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
                        F.col("text").cast("string").cast("binary").alias("text")).mapInArrow(run, schema)
 
 
-def partners(regs: np.ndarray, size: np.ndarray, root: np.ndarray, asks: np.ndarray, tries: int, similar: int,
-             accident: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of texts that ask and of the ``tries`` most similar others that each may be linked to.
+def partners(regs: np.ndarray, size: np.ndarray, common: np.ndarray, root: np.ndarray, asks: np.ndarray, earlier: int,
+             tries: int | None, similar: int, accident: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of texts that ask and of the ``tries`` most similar others (None: all) that each may be linked to.
 
-    Registers estimate the similarity with an error that depends on how many of them are independent; only pairs
-    whose estimate lies five such errors below the limit are left out.
+    Registers estimate the similarity with an error that depends on how many of them are independent; only pairs whose
+    estimate lies five such errors below the limit are left out, and those that cannot be similar: in each bucket, two
+    sets share at most the smaller number of ``common`` shingles, which other texts have too.  Pairs that agree in one
+    of the ``earlier`` first bands are left to that band.
     """
     ask, other = np.flatnonzero(asks), np.flatnonzero(~asks)
     found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    before = np.ascontiguousarray(regs).view("<i8")[:, :earlier]
     limit, step = similar / 100, max(1, CELLS // (len(other) * regs.shape[1] + 1))
     for k in range(0, len(ask), step):
         a = ask[k: k + step]
@@ -160,27 +170,54 @@ def partners(regs: np.ndarray, size: np.ndarray, root: np.ndarray, asks: np.ndar
         estimate = (agree - by_chance) / (1 - by_chance)
         near = estimate >= limit - 5 * np.sqrt(limit * (1 - limit) / np.minimum(n, regs.shape[1]))
         rows, columns, estimate = rows[near], columns[near], estimate[near]
+        shared = np.minimum(common[a[rows]], common[other[columns]]).sum(1, dtype=np.int64)
+        able = ((100 + similar) * shared >= similar * (size[a[rows]] + size[other[columns]])) \
+            & (before[a[rows]] != before[other[columns]]).all(1)
+        rows, columns, estimate = rows[able], columns[able], estimate[able]
         order = np.lexsort((other[columns], -estimate, rows))
         rows, columns = rows[order], columns[order]
-        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < tries
+        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < (tries or len(other))
         found_a.append(a[rows[kept]])
         found_b.append(other[columns[kept]])
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
-def candidates(members: DataFrame, texts: DataFrame, roots: DataFrame | None, tries: int, similar: int) -> DataFrame:
-    """Pairs ``a``, ``b`` to compare in this round; without ``roots`` it is the first one."""
+def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of bands that hold texts of several groups, with their group, the band's largest and how many are outside it."""
     band = ["band", "value"]
-    if roots is None:
-        placed = members.withColumn("root", F.col("node")).withColumn("main", F.lit(None).cast("long")) \
-            .withColumn("n_asking", F.col("n"))
-    else:
-        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        groups = placed.groupBy(*band, "root").agg(F.count(F.lit(1)).alias("held")).groupBy(*band).agg(
-            F.max_by("root", F.struct("held", "root")).alias("main"), (F.sum("held") - F.max("held")).alias("n_asking"))
-        placed = placed.join(groups.where("n_asking > 0"), band)
-    placed = placed.join(texts.select(F.col("row").alias("node"), "n_shingles", "bands"), "node")
-    columns = [*band, "node", "root", "n_shingles", "bands"]
+    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = placed.groupBy(*band, "root").agg(F.count(F.lit(1)).alias("held")).groupBy(*band).agg(
+        F.max_by("root", F.struct("held", "root")).alias("main"), (F.sum("held") - F.max("held")).alias("n_asking"))
+    return placed.join(groups.where("n_asking > 0"), band)
+
+
+def own_shingles(texts: DataFrame, shingle: int) -> DataFrame:
+    """For each ``row`` the number of its distinct shingles that no other of the texts has, by bucket, as the map ``own``."""
+    def run(batches):
+        known = WordHashes()
+        for batch in batches:
+            sets = shingle_sets([w.as_py().split() for w in batch.column(1)], shingle, known)
+            yield pa.record_batch([batch.column(0), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))],
+                                  names=["row", "hashes"])
+
+    return texts.select("row", "words").mapInArrow(run, "row long, hashes array<long>") \
+        .select("row", F.explode("hashes").alias("hash")).groupBy("hash") \
+        .agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row")).where("n = 1") \
+        .groupBy("row", F.shiftrightunsigned("hash", BUCKET_BITS).cast("int").alias("bucket")) \
+        .agg(F.count(F.lit(1)).cast("int").alias("n")) \
+        .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("own"))
+
+
+def candidates(members: DataFrame, texts: DataFrame, first: bool, tries: int | None, similar: int) -> DataFrame:
+    """Pairs ``a``, ``b`` to compare in this round.
+
+    In the ``first`` one every text is a group of its own, and later ones take the ``unsettled`` members.
+    """
+    band = ["band", "value"]
+    placed = members.withColumn("root", F.col("node")).withColumn("main", F.lit(None).cast("long")) \
+        .withColumn("n_asking", F.col("n")) if first else members
+    placed = placed.join(texts.select(F.col("row").alias("node"), "n_shingles", "common", "bands"), "node")
+    columns = [*band, "node", "root", "n_shingles", "common", "bands"]
 
     def block(count: str, salt: int):
         return F.pmod(F.xxhash64("node", F.lit(salt)), F.ceil(F.col(count) / BLOCK))
@@ -190,22 +227,23 @@ def candidates(members: DataFrame, texts: DataFrame, roots: DataFrame | None, tr
 
     # Every block of asking texts meets every block of members; in the first round only the first one.
     asking = placed.where("main is null or root <> main").withColumn("mine", block("n_asking", 1)) \
-        .withColumn("theirs", all_blocks("n") if roots is not None else F.lit(0).cast("long"))
+        .withColumn("theirs", F.lit(0).cast("long") if first else all_blocks("n"))
     asked = placed.withColumn("theirs", block("n", 2))
-    asked = (asked if roots is not None else asked.where("theirs = 0")).withColumn("mine", all_blocks("n_asking"))
+    asked = (asked.where("theirs = 0") if first else asked).withColumn("mine", all_blocks("n_asking"))
     group = [*band, "mine", "theirs"]
     both = asking.select(*columns, "mine", "theirs", F.lit(True).alias("asks")) \
         .unionByName(asked.select(*columns, "mine", "theirs", F.lit(False).alias("asks")))
     accident = accidents()
 
     def compare(held: pa.Table, start: np.ndarray):
-        node, root, size = (held.column(c).to_numpy() for c in ("node", "root", "n_shingles"))
+        number, node, root, size = (held.column(c).to_numpy() for c in ("band", "node", "root", "n_shingles"))
         asks = held.column("asks").to_numpy()
-        regs = np.concatenate([c.flatten().to_numpy() for c in held.column("bands").chunks]).view("<u2") \
-            .reshape(len(node), -1)
+        regs, common = (np.concatenate([c.flatten().to_numpy() for c in held.column(name).chunks]).view(kind)
+                        .reshape(len(node), -1) for name, kind in (("bands", "<u2"), ("common", "<i4")))
         pairs = [np.zeros((2, 0), np.int64)]
         for a, b in zip(start[:-1], start[1:]):
-            x, y = partners(regs[a:b], size[a:b], root[a:b], asks[a:b], tries, similar, accident)
+            x, y = partners(regs[a:b], size[a:b], common[a:b], root[a:b], asks[a:b], 0 if first else number[a], tries,
+                            similar, accident)
             pairs.append(np.stack([node[a:b][x], node[a:b][y]]))
         a, b = np.concatenate(pairs, axis=1)
         return pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -270,28 +308,33 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similar: int = SI
         .select("node", F.posexplode("bands").alias("band", "value"))
     shared = banded.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = staged(banded.join(shared, ["band", "value"]), "band-members")
-    shared_texts = staged(texts.select("row", "words", "n_shingles", "bands").join(
+    shared_texts = staged(texts.select("row", "words", "n_shingles", "bands", "held").join(
         members.select(F.col("node").alias("row")).distinct(), "row", "left_semi"), "texts-in-bands")
+    sizes = shared_texts.select("row", "n_shingles", F.col("held").alias("common"), "bands")
     tested, roots = None, None
     for tries in TRIES:
-        pairs = candidates(members, shared_texts, roots, tries, similar)
-        pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
-        if pairs.isEmpty():
-            if roots is None or tries == TRIES[-1]:
+        first = roots is None
+        if not first:
+            members = staged(unsettled(members.select("band", "value", "node", "n"), roots), "unsettled-members")
+            if members.isEmpty():
                 break
-            continue
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        found = staged(confirmed(pairs, shared_texts, shingle, similar), "confirmed-links")
-        if roots is None:
-            roots = components(found)
-        elif not found.isEmpty():                   # groups found so far stand for all their links
-            roots = components(found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-    if roots is not None:
-        contents = contents.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        names = contents.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        named = staged(contents.select("content", "root").join(names, "root").drop("root"), "named-contents")
-    else:
-        named = contents.select("content", F.col("first_id").alias("component_id"))
+            if tries == TRIES[1]:
+                some = shared_texts.join(members.select(F.col("node").alias("row")).distinct(), "row", "left_semi")
+                own = staged(own_shingles(some, shingle), "own-shingles")
+                sizes = sizes.join(own, "row", "left").withColumn("common", F.transform(
+                    "common", lambda n, bucket: n - F.coalesce(F.try_element_at("own", bucket), F.lit(0)))).drop("own")
+        pairs = candidates(members, sizes, first, tries if tries != TRIES[-1] else None, similar)
+        pairs = staged(pairs if first else pairs.join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
+        tested = pairs if first else tested.unionByName(pairs)
+        if first:
+            roots = components(staged(confirmed(pairs, shared_texts, shingle, similar), "confirmed-links"))
+        elif not pairs.isEmpty():
+            found = staged(confirmed(pairs, shared_texts, shingle, similar), "confirmed-links")
+            if not found.isEmpty():                 # groups found so far stand for all their links
+                roots = components(found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    contents = contents.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    names = contents.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = staged(contents.select("content", "root").join(names, "root").drop("root"), "named-contents")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return texts.select("doc_id", "n_shingles", "content").join(named, "content", "left") \
         .select("doc_id", "n_shingles", component.alias("component_id")) \

@@ -144,6 +144,25 @@ def test_similar_documents_are_linked_whole(make_docs, monkeypatch, block):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_edited_copies_below_the_limit_are_not_compared_in_full_one_by_one(make_docs, monkeypatch):
+    rng, compared, confirmed = np.random.default_rng(9), [], minhash_dedup.confirmed
+    page, rows = [f"w{k}" for k in range(200)], []
+    for i in range(80):                      # made up: two copies differ in 12 words, so they share some 62 of 100 shingles
+        words = page.copy()
+        for k in rng.choice(200, 6, replace=False):
+            words[k] = f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(minhash_dedup, "confirmed", counted)
+    got = minhash_dedup.similar_documents(make_docs(rows)).collect()
+    assert sorted(tuple(r)[:3] for r in got) == sorted(grouped(rows))
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_similar_documents_of_an_empty_table(make_docs):
     assert minhash_dedup.similar_documents(make_docs([])).count() == 0
 
