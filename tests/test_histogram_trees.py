@@ -8,7 +8,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from retentio.operators import models as md
-from retentio.operators.histogram_trees import HistogramTrees, grown_nodes, held_out_scores
+from retentio.operators.histogram_trees import Grower, HistogramTrees, boosted, grown_nodes, held_out_scores
 
 PARAMS = {"numTrees": 12, "maxDepth": 3, "stepSize": 0.3, "subsamplingRate": 1.0, "featureShare": 1.0,
           "minChildWeight": 1, "l2": 5}
@@ -96,3 +96,23 @@ def test_search_scores_equal_a_model_fitted_without_the_fold(spark, table):
     model = HistogramTrees("boosted_trees", PARAMS, "y").fit(numbered.where(~F.col("held_out")))
     expected = md.positive_score(model.transform(numbered.where("held_out")))
     assert np.allclose(*[np.sort([r[0] for r in s.select("score").collect()]) for s in (found.where("draw = 1"), expected)])
+
+
+def test_only_the_smaller_side_of_a_split_is_counted(rows, monkeypatch):
+    x, y = rows
+    cuts, seen, histograms = [np.unique(c)[:-1] for c in x.T], [], Grower.histograms
+    monkeypatch.setattr(Grower, "histograms", lambda self, slot, *rest: seen.append(len(slot)) or histograms(self, slot, *rest))
+    grower = Grower(cuts)
+    grower.add(np.stack([np.searchsorted(c, v) for c, v in zip(cuts, x.T)], 1).astype(np.uint8))
+    trees = [nodes for nodes, _ in boosted(grower, y, np.ones(len(y)), PARAMS | {"numTrees": 1}, 42, 0)]
+    assert len(trees[1]) >= 7 and len(seen) == 3 and sum(seen) <= 2 * len(y)
+
+
+def test_trees_do_not_depend_on_the_order_of_rows(rows):
+    x, y = rows
+    cuts, w, found = [np.unique(c)[:-1] for c in x.T], np.where(y == 1, 0.3, 0.7), []
+    for order in (np.arange(len(y)), np.random.default_rng(1).permutation(len(y))):
+        grower = Grower(cuts)
+        grower.add(np.stack([np.searchsorted(c, v) for c, v in zip(cuts, x.T)], 1).astype(np.uint8)[order])
+        found.append(np.concatenate([nodes for nodes, _ in boosted(grower, y[order], w[order], PARAMS, 42, 0)][1:]))
+    assert np.array_equal(found[0][:, :4], found[1][:, :4]) and np.allclose(*found, atol=1e-7)
