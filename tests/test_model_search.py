@@ -60,3 +60,19 @@ def test_forests_of_a_search_share_one_job_above_the_size_of_a_small_table(spark
     forest = {"maxDepth": 3, "minInstancesPerNode": 2, "featureSubsetStrategy": "all"}
     found = md.grouped_search(rows, "random_forest", [forest | {"numTrees": n} for n in (2, 5)], "y", ["x"], folds=(0, 1, 2))
     assert sorted(r["draw"] for r in found.where("ap_mean > 0.6 and auc_mean > 0.5").collect()) == [0, 1]
+
+
+def test_logistic_models_of_a_large_table_are_fitted_together(spark, monkeypatch):
+    rows = spark.range(0, 600, 1, 3).selectExpr(
+        "cast(id * 7919 % 11 < 3 + id % 5 as int) as y", "double(id % 5) as x", "if(id % 6 = 0, null, double(id * 31 % 17)) as z",
+        "if(id % 2 = 0, 'AAA', 'BBB') as code_module", "cast(id div 5 % 3 as int) as fold")
+    draws = [{"C": 1.0, "regParam": 0.01, "class_weight": "none"}, {"C": 1.0, "regParam": 0.001, "class_weight": "balanced"}]
+
+    def found():
+        result = md.grouped_search(rows, "logistic_regression", draws, "y", ["x", "z"], folds=(0, 1, 2)).orderBy("draw")
+        return [tuple(r)[3:] for r in result.collect()]
+
+    small = found()
+    monkeypatch.setattr(md, "ROWS_A_TASK", 10)
+    monkeypatch.setattr(md, "trained", None)             # a model fitted by itself would call it
+    assert len(small) == 2 and np.allclose(small, found(), atol=1e-9)
