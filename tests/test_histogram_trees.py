@@ -116,3 +116,13 @@ def test_trees_do_not_depend_on_the_order_of_rows(rows):
         grower.add(np.stack([np.searchsorted(c, v) for c, v in zip(cuts, x.T)], 1).astype(np.uint8)[order])
         found.append(np.concatenate([nodes for nodes, _ in boosted(grower, y[order], w[order], PARAMS, 42, 0)][1:]))
     assert np.array_equal(found[0][:, :4], found[1][:, :4]) and np.allclose(*found, atol=1e-7)
+
+
+def test_a_tree_takes_one_exchange_a_level(rows):
+    x, y = rows
+    cuts, exchanges = [np.unique(c)[:-1] for c in x.T], []
+    grower = Grower(cuts, lambda part: exchanges.append(part.size) or part)
+    grower.add(np.stack([np.searchsorted(c, v) for c, v in zip(cuts, x.T)], 1).astype(np.uint8))
+    trees = list(boosted(grower, y, np.ones(len(y)), PARAMS | {"numTrees": 4}, 42, 0))
+    assert len(trees) == 5 and len(exchanges) <= 1 + 4 * PARAMS["maxDepth"]
+    assert all(nodes[0, 6] == len(y) for nodes, _ in trees)
