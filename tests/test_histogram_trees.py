@@ -8,7 +8,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from retentio.operators import models as md
-from retentio.operators.histogram_trees import Grower, HistogramTrees, boosted, grown_nodes, held_out_scores
+from retentio.operators.histogram_trees import Grower, HistogramTrees, boosted, forest, grown_nodes, held_out_scores
 
 PARAMS = {"numTrees": 12, "maxDepth": 3, "stepSize": 0.3, "subsamplingRate": 1.0, "featureShare": 1.0,
           "minChildWeight": 1, "l2": 5}
@@ -126,3 +126,14 @@ def test_a_tree_takes_one_exchange_a_level(rows):
     trees = list(boosted(grower, y, np.ones(len(y)), PARAMS | {"numTrees": 4}, 42, 0))
     assert len(trees) == 5 and len(exchanges) <= 1 + 4 * PARAMS["maxDepth"]
     assert all(nodes[0, 6] == len(y) for nodes, _ in trees)
+
+
+def test_weighted_forests_count_only_the_features_drawn_for_a_node(rows, monkeypatch):
+    x, y = rows
+    cuts, seen, histograms = [np.unique(c)[:-1] for c in x.T], set(), Grower.histograms
+    monkeypatch.setattr(Grower, "histograms", lambda self, *args: seen.add(args[-1].shape[1]) or histograms(self, *args))
+    grower = Grower(cuts)
+    grower.add(np.stack([np.searchsorted(c, v) for c, v in zip(cuts, x.T)], 1).astype(np.uint8))
+    params = {"numTrees": 3, "maxDepth": 4, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.5"}
+    trees = list(forest(grower, y, np.where(y == 1, 0.3, 0.7), params, 42, 0))
+    assert len(trees) == 3 and seen == {2}
