@@ -13,6 +13,7 @@ Only the last sequence of a block can hold padding.
 from __future__ import annotations
 
 import os
+import re
 from struct import pack as pack_numbers
 
 import numpy as np
@@ -27,9 +28,14 @@ from retentio.llm.common import process_cache, staged
 WINDOW = 1024
 BLOCK_TOKENS = 1 << 21        # tokens a task holds at once; bounds its memory
 ROWS_AT_ONCE = 500            # documents tokenised before they are handed on
-CACHE_WORDS = 600_000         # entries of each of a worker's two caches before it starts afresh
-# The split rule of byte-level BPE vocabularies of this family.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CACHE_WORDS = 400_000         # words whose ids a worker keeps
+# The split rule of byte-level BPE vocabularies of this family: letters, digits, contractions, symbols, white space.
+WORDS = r" ?{letter}+| ?{digit}+|'(?:s|t|re|ve|m|ll|d)| ?(?:{symbol})+|[{space}]+(?![^{space}])|[{space}]+"
+ASCII_SPACE = r"\t-\r "
+SPACE = ASCII_SPACE + "\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+ascii_words = re.compile(WORDS.format(letter="[A-Za-z]", digit="[0-9]", symbol=f"[^{ASCII_SPACE}A-Za-z0-9]",
+                                      space=ASCII_SPACE)).findall
+unicode_words = re.compile(WORDS.format(letter=r"[^\W\d_]", digit=r"\d", symbol=rf"[^{SPACE}\w]|_", space=SPACE)).findall
 
 
 def default_tokenizer() -> str:
@@ -37,13 +43,13 @@ def default_tokenizer() -> str:
 
 
 class Unsplit(Exception):
-    """A text whose white space keeps it from being cut at single spaces."""
+    """A text that ``unicode_words`` does not cut as the tokenizer does."""
 
 
 class Known(dict):
-    """Token ids by piece of text, worked out when a piece is first asked for.
+    """Token ids by word, worked out when a word is first asked for.
 
-    Pieces not asked for again are forgotten: once half of ``limit`` is held, a new half begins and takes over
+    Words not asked for again are forgotten: once half of ``limit`` is held, a new half begins and takes over
     what is still in use.
     """
 
@@ -51,8 +57,8 @@ class Known(dict):
         super().__init__()
         self.ids_of, self.limit, self.older = ids_of, limit, {}
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.older.get(piece) or self.ids_of(piece)
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.older.get(word) or self.ids_of(word)
         return ids
 
     def forget(self) -> None:
@@ -64,57 +70,42 @@ class Known(dict):
 class WordTokenizer:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
-    Such a vocabulary never merges across the words of its split rule, and a space followed by a
-    visible character always begins one.  A text is therefore cut at its spaces, and only pieces not
-    seen before are looked at: their words, if known, need no tokenizer either.  Texts with runs of white space or with special tokens in them
-    are encoded whole.
+    Such a vocabulary never merges across the words of its split rule, so a text's ids are those of its words.
+    Texts with special tokens or with numerals other than digits in them are encoded whole.
     """
 
     def __init__(self, spec: str):
         import json
 
-        import regex
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(spec)
         self.model = self.tokenizer.model
         self.special = [t["content"] for t in json.loads(spec).get("added_tokens") or []]
-        self.split = regex.compile(WORD_PATTERN).findall
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in set(visible)]
         self.byte_names = {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
-        self.words, self.pieces = Known(self._word), Known(self._piece)
+        self.words = Known(self._word)
 
     def _word(self, word: str) -> bytes:
         if word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
             named = self.byte_names[32] + word[1:] if word[0] == " " else word
         else:
+            # Numerals such as fractions count as letters in Python's patterns and as digits in the split rule.
+            if not word.isascii() and any(c.isnumeric() and not c.isalpha() and not c.isdecimal() for c in word):
+                raise Unsplit
             named = word.encode().decode("latin-1").translate(self.byte_names)
         ids = [t.id for t in self.model.tokenize(named)]
         return pack_numbers(f"<{len(ids)}I", *ids)
 
-    def _piece(self, piece: str) -> bytes:
-        """Ids of a piece of text that follows a space."""
-        if not piece or piece[0].isspace():
-            raise Unsplit
-        if piece.isalpha():
-            return self._word(" " + piece)
-        led, *rest = self.split(" " + piece)
-        return (self.pieces[led[1:]] if rest else self._word(led)) + b"".join(map(self.words.__getitem__, rest))
-
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
         if any(s in text for s in self.special):
             return self.whole(text)
-        for known in (self.words, self.pieces):
-            known.forget()
-        first, *rest = text.split(" ")
+        self.words.forget()
         try:
-            found = b"".join(map(self.pieces.__getitem__, rest))
+            return b"".join(map(self.words.__getitem__, (ascii_words if text.isascii() else unicode_words)(text)))
         except Unsplit:
             return self.whole(text)
-        return b"".join(map(self.words.__getitem__, self.split(first))) + found
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

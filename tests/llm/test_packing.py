@@ -62,6 +62,15 @@ def test_word_cache_gives_the_tokenizer_ids():
         assert np.frombuffer(ours.encode(text), "<u4").tolist() == ids
 
 
+def test_a_word_is_held_once_whatever_follows_it():
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        ours = packing.WordTokenizer(f.read())
+    words = [f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
+    ours.encode(" ".join(word + mark for mark in ".,;:!?" for word in words))
+    held = sum(len(c) for c in vars(ours).values() if isinstance(c, packing.Known))
+    assert held <= len(words) + 1 + 6                   # the first word also without a space
+
+
 def test_whole_tables(odd_docs, make_docs):
     got = packing.pack(odd_docs, window=64).toPandas()
     tokens = packing.tokenise(odd_docs).toPandas()
