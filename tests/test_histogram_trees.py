@@ -137,3 +137,42 @@ def test_weighted_forests_count_only_the_features_drawn_for_a_node(rows, monkeyp
     params = {"numTrees": 3, "maxDepth": 4, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.5"}
     trees = list(forest(grower, y, np.where(y == 1, 0.3, 0.7), params, 42, 0))
     assert len(trees) == 3 and seen == {2}
+
+
+def grower_of(bins, rows, seed=5):
+    """A grower with random bin numbers, made up for the test."""
+    rng = np.random.default_rng(seed)
+    grower = Grower([np.arange(b - 1.0) for b in bins])
+    grower.add(np.column_stack([rng.integers(0, b, rows) for b in bins]).astype(np.uint8))
+    return grower, rng
+
+
+@pytest.mark.parametrize("weights", [(1.0, 1.0), (0.75, 1.5)])
+def test_one_sum_counts_both_classes_of_a_forest(weights, monkeypatch):
+    grower, rng = grower_of([5, 9, 2], 3000)
+    y, drawn = rng.integers(0, 2, 3000), rng.poisson(1.0, 3000).astype(float)
+    w = np.where(y == 1, *weights)
+    stats, slot, rows = np.stack([-y * w * drawn, w * drawn, drawn]), rng.integers(0, 2, 3000), np.arange(3000)
+    features, calls, bincount = np.array([[0, 1], [1, 2]]), [], np.bincount
+    expected = grower.histograms(slot, rows, stats, None, features)
+    monkeypatch.setattr(np, "bincount", lambda *args: calls.append(1) or bincount(*args))
+    assert np.array_equal(grower.histograms(slot, rows, stats, grower.classes(stats), features), expected)
+    assert len(calls) == 2
+    w = rng.choice([1.0, 2.0], 3000)                    # rows of a class that weigh differently are summed as they are
+    assert grower.classes(np.stack([-y * w * drawn, w * drawn, drawn])) is None
+
+
+def test_features_of_large_nodes_are_counted_together(monkeypatch):
+    bins, calls, bincount = [64, 2, 3, 2, 60, 7, 2, 5], [], np.bincount
+    grower, rng = grower_of(bins, 20_000)
+    stats = np.rint(rng.normal(size=(3, 20_000)) * 1024) / 1024
+    rows, features = np.flatnonzero(rng.random(20_000) < 0.9), np.array([[0, 2, 4, 5, 6, 7], [1, 2, 3, 4, 5, 7]])
+    slot = rng.integers(0, 2, len(rows))
+    monkeypatch.setattr(np, "bincount", lambda *args: calls.append(1) or bincount(*args))
+    found = grower.histograms(slot, rows, stats, None, features)
+    assert len(calls) < 3 * features.shape[1]
+    for node, chosen in enumerate(features):
+        own = rows[slot == node]
+        for k, f in enumerate(chosen):
+            for s in range(3):
+                assert np.array_equal(found[s, node, k], bincount(grower.codes[f, own], stats[s, own], 64))
