@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from struct import pack as pack_numbers
 
 import numpy as np
@@ -26,16 +27,18 @@ from retentio.functions.portable import pickle_by_value
 from retentio.llm.common import process_cache, staged
 
 WINDOW = 1024
-BLOCK_TOKENS = 1 << 21        # tokens a task holds at once; bounds its memory
+BLOCK_TOKENS = 1 << 21        # tokens that a task places together; bounds its memory
 ROWS_AT_ONCE = 500            # documents tokenised before they are handed on
-CACHE_WORDS = 400_000         # words whose ids a worker keeps
+CACHE_WORDS = 800_000         # words whose ids a worker keeps
 # The split rule of byte-level BPE vocabularies of this family: letters, digits, contractions, symbols, white space.
 WORDS = r" ?{letter}+| ?{digit}+|'(?:s|t|re|ve|m|ll|d)| ?(?:{symbol})+|[{space}]+(?![^{space}])|[{space}]+"
 ASCII_SPACE = r"\t-\r "
 SPACE = ASCII_SPACE + "\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 ascii_words = re.compile(WORDS.format(letter="[A-Za-z]", digit="[0-9]", symbol=f"[^{ASCII_SPACE}A-Za-z0-9]",
                                       space=ASCII_SPACE)).findall
-unicode_words = re.compile(WORDS.format(letter=r"[^\W\d_]", digit=r"\d", symbol=rf"[^{SPACE}\w]|_", space=SPACE)).findall
+# Words of Western European letters alone come first: a plain set of letters is matched faster than a general class.
+unicode_words = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?!\w)|" + WORDS.format(
+    letter=r"[^\W\d_]", digit=r"\d", symbol=rf"[^{SPACE}\w]|_", space=SPACE)).findall
 
 
 def default_tokenizer() -> str:
@@ -228,6 +231,25 @@ def pack_block(lengths: np.ndarray, window: int, combos: np.ndarray, repeats: np
     return tuple(np.concatenate(x).astype(np.int64) for x in zip(*parts))
 
 
+def blocks(counts, limit: int):
+    """Token counts of consecutive documents, regrouped from batches into blocks of about ``limit`` tokens."""
+    held, size = [], 0
+    for batch in counts:
+        lengths, at = batch.to_numpy(zero_copy_only=False), 0
+        sums = np.cumsum(lengths)
+        while at < len(lengths):
+            before = int(sums[at - 1]) if at else 0
+            stop = max(at + 1, int(np.searchsorted(sums, before + limit - size, "right")))
+            held.append(lengths[at:stop])
+            size += int(sums[stop - 1]) - before
+            at = stop
+            if size >= limit or at < len(lengths):
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 def pack_tokens(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
     """Pack a table of ``doc_id``, ``n_tokens`` and ``ids``; see ``pack``.
 
@@ -240,42 +262,28 @@ def pack_tokens(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
     total = max(1, int(histogram.sum()))
     histogram[0] = 0
     combos, repeats = packing_plan(histogram, window)
-    schema = T.StructType([tokens.schema["doc_id"], *[T.StructField(c, T.LongType()) for c in
-                           ("start", "length", "doc_tokens", "sequence_id", "offset")],
-                           T.StructField("ids", T.BinaryType())])
-
-    def placed(batch: pa.RecordBatch, first_sequence: int) -> tuple[pa.RecordBatch, int]:
-        lengths = batch.column(1).to_numpy(zero_copy_only=False)
-        doc, start, length, sequence, offset = pack_block(lengths, window, combos, repeats, len(lengths) / total)
-        order = np.lexsort((offset, sequence))
-        doc, start, length, sequence, offset = (x[order] for x in (doc, start, length, sequence, offset))
-        ids = [memoryview(x) for x in batch.column(2).to_pylist()]
-        cut = [ids[d][4 * s: 4 * (s + k)] for d, s, k in zip(doc.tolist(), start.tolist(), length.tolist())]
-        out = [batch.column(0).take(pa.array(doc)), *map(pa.array, (start, length, lengths[doc],
-               sequence + first_sequence, offset)), pa.array(cut, pa.binary())]
-        return pa.record_batch(out, names=schema.names), int(sequence.max()) + 1 if len(sequence) else 0
+    limit = BLOCK_TOKENS
 
-    def run(batches):
+    def place(counts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from pyspark import TaskContext
         next_sequence = TaskContext.get().partitionId() << 33
-        held, size = [], 0
-        for batch in batches:
-            at = 0
-            sums = np.cumsum(batch.column(1).to_numpy(zero_copy_only=False))
-            while at < batch.num_rows:
-                before = int(sums[at - 1]) if at else 0
-                stop = max(at + 1, int(np.searchsorted(sums, before + BLOCK_TOKENS - size, "right")))
-                held.append(batch.slice(at, stop - at))
-                size += int(sums[stop - 1]) - before
-                at = stop
-                if size >= BLOCK_TOKENS or at < batch.num_rows:
-                    out, used = placed(pa.Table.from_batches(held).combine_chunks().to_batches()[0], next_sequence)
-                    held, size, next_sequence = [], 0, next_sequence + used
-                    yield out
-        if held:
-            yield placed(pa.Table.from_batches(held).combine_chunks().to_batches()[0], next_sequence)[0]
-
-    return tokens.where("n_tokens > 0").select("doc_id", "n_tokens", "ids").mapInArrow(run, schema)
+        for lengths in blocks(counts, limit):
+            doc, start, length, sequence, offset = pack_block(lengths, window, combos, repeats, len(lengths) / total)
+            order = np.lexsort((start, doc))
+            values = [pa.array(x[order]) for x in (start, length, sequence + next_sequence, offset)]
+            ends = np.cumsum(np.bincount(doc, minlength=len(lengths)))
+            yield pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
+                                           pa.StructArray.from_arrays(values, ["start", "length", "sequence_id", "offset"]))
+            next_sequence += int(sequence.max()) + 1
+
+    # Only token counts go to Python; Spark cuts the ids.  A place depends on the documents before it, so filters on
+    # the result must not move below the function: it counts as non-deterministic.
+    pieces = F.arrow_udf(place, "array<struct<start: long, length: long, sequence_id: long, offset: long>>")
+    return tokens.where("n_tokens > 0").withColumn("pieces", pieces.asNondeterministic()("n_tokens")) \
+        .select("doc_id", "n_tokens", "ids", F.explode("pieces").alias("piece")) \
+        .select("doc_id", "piece.start", "piece.length", F.col("n_tokens").alias("doc_tokens"), "piece.sequence_id",
+                "piece.offset", F.expr("substring(ids, int(4 * piece.start + 1), int(4 * piece.length))").alias("ids")) \
+        .sortWithinPartitions("sequence_id", "offset")
 
 
 def pack(docs: DataFrame, window: int = WINDOW, tokenizer_path: str | None = None, end_id: int = 0) -> DataFrame:

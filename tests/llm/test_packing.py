@@ -62,6 +62,13 @@ def test_word_cache_gives_the_tokenizer_ids():
         assert np.frombuffer(ours.encode(text), "<u4").tolist() == ids
 
 
+def test_words_that_mix_alphabets_are_cut_as_the_tokenizer_does():
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        ours = packing.WordTokenizer(f.read())
+    for text in ["Étéжук naïve中文 ß", "été_x déjà2 ø×ø ª÷º", "l'été d'août's  où", "cafe\u0301 Ωmega œuvre"]:
+        assert np.frombuffer(ours.encode(text), "<u4").tolist() == ours.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_word_is_held_once_whatever_follows_it():
     with open(packing.default_tokenizer(), encoding="utf-8") as f:
         ours = packing.WordTokenizer(f.read())
@@ -96,3 +103,22 @@ def test_token_ids_are_handed_on_in_small_batches():
     rows = pa.Table.from_batches(out)
     assert rows["doc_id"].to_pylist() == list(range(1200))
     assert rows["ids"].to_pylist() == [b"wordlast"] * 1199 + [b"last"]
+
+
+def test_python_workers_see_token_counts_but_no_ids(make_docs, capsys):
+    tokens = packing.tokenise(make_docs([(1, "a few words"), (2, None)])).localCheckpoint()
+    packing.pack_tokens(tokens).explain()
+    in_python = [line for line in capsys.readouterr().out.splitlines() if "Python" in line or "InArrow" in line]
+    assert in_python and all("n_tokens#" in line and "ids#" not in line for line in in_python)
+
+
+def test_a_filter_on_the_result_leaves_places_as_they_are(make_docs):
+    docs = make_docs([(k, "word " * (7 * k % 50)) for k in range(40)])
+    packed = packing.pack(docs, window=64)
+    rows = packed.orderBy("sequence_id", "offset").collect()
+    assert packed.where("doc_id > 30").orderBy("sequence_id", "offset").collect() == [r for r in rows if r.doc_id > 30]
+
+
+def test_blocks_regroup_documents_in_order():
+    counts = [pa.array([4, 5, 3]), pa.array([], pa.int64()), pa.array([30, 1, 2, 6])]
+    assert [b.tolist() for b in packing.blocks(counts, 10)] == [[4, 5], [3, 30], [1, 2, 6]]
